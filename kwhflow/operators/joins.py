@@ -1,0 +1,17 @@
+"""Join helpers with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) shipped to every executor; beyond it the planner's
+# own strategy (sort-merge join, with adaptive skew handling) is used.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(dim: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``dim`` marked for broadcast only if it provably holds at most ``limit`` rows."""
+    if dim.limit(limit + 1).count() <= limit:
+        return F.broadcast(dim)
+    return dim
