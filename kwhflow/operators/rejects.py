@@ -58,3 +58,19 @@ def reading_reasons(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
             .when(unit_of(tag).isNull(), F.lit("no_unit")))
     return joined.select("request_id", "seq", "measure",
                          F.coalesce(F.col("early"), late).alias("reason"))
+
+
+def dropped_by_normaliser(readings: DataFrame) -> DataFrame:
+    """Readings that produce no normalised row, with the reason.
+
+    ``readings`` carries a ``measure`` column.  Unknown measures drop every
+    reading; power drops readings without account or time, or with a NaN or
+    infinite value.  Steam and other pass-through measures drop nothing.
+    """
+    value = F.col("value")
+    power = F.col("measure") == F.lit("power")
+    reason = (F.when(F.col("measure").isNull(), F.lit("unknown_measure"))
+              .when(power & F.col("meter_id").isNull(), F.lit("null_id"))
+              .when(power & F.col("sample_time").isNull(), F.lit("null_time"))
+              .when(power & value.isNotNull() & ~is_finite(value), F.lit("bad_value")))
+    return readings.withColumn("reason", reason).where(F.col("reason").isNotNull())
