@@ -32,7 +32,7 @@ transform(
 
 
 def _last(fields: str, name: str) -> str:
-    return f"element_at(filter({fields}, f -> f.name = '{name}'), -1).text"
+    return f"try_element_at(filter({fields}, f -> f.name = '{name}'), -1).text"
 
 
 def scan_payloads(posts: DataFrame) -> DataFrame:
