@@ -8,7 +8,7 @@ executors; no per-row Python is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwhflow.functions.numbers import number_text
@@ -75,3 +75,39 @@ def decode_payload(payload: Column) -> Column:
         F.when(ok, data["request_id"]).try_cast("bigint").alias("request_id"),
         F.when(ok, data["seq"]).try_cast("int").alias("seq"),
     )
+
+
+def decode_frame(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """``messages`` plus the decoded columns of :func:`decode_payload`.
+
+    The JSON is parsed once, in its own projection, and the fields are read
+    from that column; expanding a decoded struct field by field would make
+    the optimizer repeat the parse for every field.
+    """
+    raw = F.col(payload)
+    long_enough = raw.isNotNull() & (F.octet_length(raw) >= MIN_PAYLOAD_BYTES)
+    parsed = messages.select(
+        "*",
+        long_enough.alias("_long_enough"),
+        F.from_json(F.when(long_enough & F.is_valid_utf8(raw), raw.cast("string")),
+                    _DATA_MAP_SCHEMA)["dataMap"].alias("_data"),
+    )
+    data = F.col("_data")
+    value = number_text(data["value"])
+    status = (F.when(~F.col("_long_enough"), F.lit("too_short"))
+              .when(data.isNull(), F.lit("undecodable"))
+              .when(value.isNull(), F.lit("bad_value"))
+              .otherwise(F.lit("ok")))
+    with_status = parsed.select("*", status.alias("status"), value.alias("_value"))
+    ok = F.col("status") == F.lit("ok")
+    return with_status.select(
+        *[c for c in messages.columns],
+        "status",
+        F.when(ok, data["id"]).alias("id"),
+        F.when(ok, data["tag"]).alias("tag"),
+        F.when(ok, F.col("_value")).alias("value"),
+        F.when(ok, data["time"]).alias("time"),
+        F.when(ok, data["dataType"]).alias("data_type"),
+        F.when(ok, data["request_id"]).try_cast("bigint").alias("request_id"),
+        F.when(ok, data["seq"]).try_cast("int").alias("seq"),
+    )

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwhflow.functions.messages import decode_payload, encode_payload, message_key
+from kwhflow.functions.messages import decode_frame, encode_payload, message_key
 from kwhflow.operators import envelopes as env
 from kwhflow.operators import normalise as norm
 from kwhflow.operators.rejects import dropped_by_normaliser
@@ -76,8 +76,8 @@ def topic_publish(spark: SparkSession, base: str) -> DataFrame:
     folder = run_folder(spark, "topic_publish")
     publish(ctx, ctx.normalised(), folder)
     back = tp.read_topic(spark, f"{folder}/topic")
-    return back.select(decode_payload(F.col("payload")).alias("m")).select(
-        "m.request_id", "m.seq", "m.id", "m.tag", "m.value", "m.time", "m.data_type")
+    return decode_frame(back.select("payload")).select(
+        "request_id", "seq", "id", "tag", "value", "time", "data_type")
 
 
 def batch_envelope(spark: SparkSession, base: str) -> DataFrame:

@@ -173,8 +173,10 @@ def serving_rebuild_from_topic(spark: SparkSession, base: str) -> DataFrame:
     root = run_folder(spark, "serving_rebuild_from_topic")
     load = StreamLoad(spark, f"{root}/v-{int(time.time() * 1000)}")
     load.seed(None, spark.createDataFrame([], tp.LEDGER_SCHEMA))
-    decoded = decode_messages(tp.read_topic(spark, _log_path(base)))
-    routed = route_decoded(decoded)
+    # Land the decoded topic once; routing then reads plain columns instead of
+    # re-parsing JSON wherever a filter is pushed down.
+    decode_messages(tp.read_topic(spark, _log_path(base))).write.parquet(f"{load.folder}/decoded")
+    routed = route_decoded(spark.read.parquet(f"{load.folder}/decoded"))
     load.table.upsert(routed.where(F.col("reason").isNull()), source="stream")
     spark.createDataFrame([(load.folder,)], "current STRING").write.mode("overwrite").parquet(
         f"{root}/_current")
