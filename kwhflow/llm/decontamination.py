@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -106,13 +107,15 @@ class ItemIndex:
     def matches(self, text: bytes) -> Iterator[tuple[int | None, int, int, float]]:
         """(item_id, first word, words, similarity) of the best window for each item in the text."""
         words = plain_words(text)
-        known = np.fromiter(map(self.word_hashes.get, words, _zeros()), np.uint64, len(words))
+        known = np.fromiter(map(self.word_hashes.get, words, repeat(0)), np.uint64, len(words))
         hashes = None
         for size, item_shingles in self.shingles.items():
             at = _runs(known != 0, size)
             if not len(at):
                 continue
-            shared = at[np.isin(shingle_hashes(known, size)[at], item_shingles)]
+            found = shingle_hashes(known, size)[at]
+            nearest = np.searchsorted(item_shingles, found) % len(item_shingles)
+            shared = at[item_shingles[nearest] == found]
             if not len(shared):
                 continue
             if hashes is None:
@@ -145,11 +148,6 @@ class ItemIndex:
             yield group[item][0], start, length, similarity
 
 
-def _zeros() -> Iterator[int]:
-    while True:
-        yield 0
-
-
 def _runs(flags: np.ndarray, size: int) -> np.ndarray:
     """Starts of `size` flags in a row that are all set."""
     sums = np.append(0, np.cumsum(flags))

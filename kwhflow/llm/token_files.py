@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ FOOTER = struct.Struct("<IB")  # frames and flags, before the closing magic numb
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 FILE_BYTES = 64 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+TEXTS = 500  # that are encoded together
 NO_ID = -(2**63)  # stands for a null doc_id
 
 
@@ -113,18 +115,33 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        words = [self._lower(text).split() for text in texts]
         known = self.known
-        new = [word for word in dict.fromkeys(words) if word not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            encodings = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encodings))
-        return b"".join(map(known.__getitem__, words))
+        new = set().union(*words).difference(known)
+        if len(known) + len(new) > CACHED_WORDS:
+            known.clear()
+            new = set().union(*words)
+        parts = {word: self._parts(word) for word in new}
+        self._learn(set(chain.from_iterable(parts.values())).difference(known))
+        known.update((word, b"".join(map(known.__getitem__, some))) for word, some in parts.items() if len(some) > 1)
+        return [b"".join(map(known.__getitem__, some)) for some in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        encodings = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(words, (e.ids for e in encodings)))
+
+    @staticmethod
+    def _lower(text: bytes) -> bytes:
+        """The tokenizer ignores case, except in special tokens and where a combining mark follows."""
+        return text if b"<|" in text or b"\xcc" in text else text.lower()
+
+    @staticmethod
+    def _parts(word: bytes) -> tuple[bytes, ...]:
+        """A word and the full stops or commas after it, which are tokens of their own."""
+        core = word.rstrip(b".,")
+        return (core, word[len(core):]) if core[-1:].isalnum() and len(core) < len(word) else (word,)
 
 
 @lru_cache(maxsize=2)
@@ -150,11 +167,13 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_json: str, end_id:
         encoder, compressor = word_encoder(vocabulary.value), zstandard.ZstdCompressor(level=1)
         file = SeekableFile()
         for batch in batches:
-            for doc_id, text in documents_of(batch):
-                file.add(doc_id, encoder.encode(text) + end, compressor)
-                if file.size >= FILE_BYTES:
-                    yield (file.content()[:-len(SEEK_TABLE_END)],)
-                    file = SeekableFile()
+            rows = documents_of(batch)
+            while some := list(islice(rows, TEXTS)):
+                for (doc_id, _), ids in zip(some, encoder.encode([text for _, text in some])):
+                    file.add(doc_id, ids + end, compressor)
+                    if file.size >= FILE_BYTES:
+                        yield (file.content()[:-len(SEEK_TABLE_END)],)
+                        file = SeekableFile()
         if file.ids:
             yield (file.content()[:-len(SEEK_TABLE_END)],)
 

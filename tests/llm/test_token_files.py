@@ -13,7 +13,7 @@ from kwhflow.llm import token_files
 
 ODD = ["Hello, World's END!", " lead  double\t\ttab\nline\r\nend ", "naïve café ΣΑΣ İstanbul 123 456",
        "<|endoftext|> in<|startoftext|>side", "a b c\x85d\x1ce", "汉字 かな 😀👍🏽 é̂", "", "   ",
-       "don't we'll ... ###$$$ x" * 50, "́start ́mid", "q" * 5000]
+       "don't we'll ... ###$$$ x" * 50, "́start ́mid", "q" * 5000, "The END., x.,y ###., é. 12. H\u0331 T\u0308", "<|ENDOFTEXT|> H\u0331"]
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +25,8 @@ def tokenizer_json():
 def test_word_by_word_equals_whole_text(tokenizer_json):
     whole = Tokenizer.from_str(tokenizer_json)
     encoder = token_files.WordEncoder(tokenizer_json)
-    for text in ODD:
-        ids = np.frombuffer(encoder.encode(text.encode()), "<u4").tolist()
+    for text, found in zip(ODD, encoder.encode([text.encode() for text in ODD])):
+        ids = np.frombuffer(found, "<u4").tolist()
         assert ids == whole.encode(text, add_special_tokens=False).ids, text
 
 
