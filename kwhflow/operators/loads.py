@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwhflow.functions.times import format_sample_time
-from kwhflow.operators.joins import bounded_broadcast
 
 QUARTER_FIELDS = ("t_row", "measurepointid", "sampletime", "measuretag", "value1", "unit")
 CUMULATIVE_FIELDS = ("row", "measurepointid", "sampletime", "measuretag", "value1", "unit")
@@ -28,7 +27,7 @@ def first_missing(fields: tuple[str, ...]) -> Column:
 
 
 def directory_keys(directory: DataFrame) -> DataFrame:
-    return bounded_broadcast(directory.select("table_index").distinct())
+    return directory.select("table_index").distinct()
 
 
 def shard_membership(loads: DataFrame, directory: DataFrame) -> DataFrame:
@@ -43,7 +42,7 @@ def shard_coverage(loads: DataFrame, directory: DataFrame) -> DataFrame:
     """Per station and shard: rows, whether the shard is known and lists the station."""
     counts = (loads.where(F.col("measurepointid").isNotNull())
               .groupBy("measurepointid", "table_index").agg(F.count(F.lit(1)).alias("rows")))
-    entries = bounded_broadcast(directory.select("table_index", "stations"))
+    entries = directory.select("table_index", "stations")
     return counts.join(entries, "table_index", "left").select(
         "measurepointid", "table_index", "rows",
         F.col("stations").isNotNull().alias("in_directory"),

@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwhflow.functions.numbers import is_finite, to_stored
-from kwhflow.operators.joins import bounded_broadcast
 
 NORMALISED_COLUMNS = ("request_id", "received_at", "seq", "measure", "period",
                       "id", "tag", "sample_time", "value")
@@ -60,11 +59,14 @@ def power_sum(readings: DataFrame) -> DataFrame:
     group is combined map-side before it is shuffled.
     """
     usable = readings.where(power_usable(readings))
-    stored_value = to_stored(F.coalesce(F.col("value"), F.lit(0.0)))
+    submitted = F.coalesce(F.col("value"), F.lit(0.0))
+    exact = to_stored(submitted)
+    too_large = F.when(exact.isNull(), submitted)  # has no decimals that rounding could change
     grouped = usable.groupBy("request_id", "received_at", "period", "meter_id", "sample_time").agg(
         F.min("seq").alias("seq"),
         F.min_by("tag", "seq").alias("tag"),
-        F.sum(stored_value).alias("value"),
+        (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
+         + F.coalesce(F.sum(too_large), F.lit(0.0))).alias("value"),
         F.count(F.lit(1)).alias("readings"),
     )
     return grouped.select(
@@ -80,10 +82,9 @@ def power_sum(readings: DataFrame) -> DataFrame:
 def station_lookup(sums: DataFrame, id_map: DataFrame) -> DataFrame:
     """Add ``station_id``: the account's station, null when the map lacks it.
 
-    The map is joined with a checked broadcast; accounts compare exactly.
+    Accounts compare exactly.
     """
-    dim = bounded_broadcast(id_map.select("account_id", "station_id"))
-    return sums.join(dim, "account_id", "left")
+    return sums.join(id_map.select("account_id", "station_id"), "account_id", "left")
 
 
 def power_handler(readings: DataFrame, id_map: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kwhflow.functions.labels import is_routed
-from kwhflow.functions.numbers import is_finite
+from kwhflow.functions.numbers import is_finite, to_stored
 from kwhflow.functions.times import parse_sample_time
 from kwhflow.functions.units import unit_of
 
 REASONS = ("unknown_measure", "null_id", "null_time", "bad_value", "unrouted_period",
-           "bad_time", "unmapped", "no_unit")
+           "bad_time", "unmapped", "no_unit", "too_large")
 
 
 def reading_reasons(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
@@ -48,14 +48,16 @@ def reading_reasons(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
     staged = readings.withColumn("early", early)
     groups = power_groups.select(
         "request_id", F.col("account_id").alias("meter_id"), "sample_time",
-        F.col("tag").alias("group_tag"), "station_id", F.lit(True).alias("grouped"))
+        F.col("tag").alias("group_tag"), F.col("value").alias("group_value"), "station_id", F.lit(True).alias("grouped"))
     power = F.col("measure") == F.lit("power")
     # Only power readings that passed the early checks need their group.
     joined = staged.join(groups, ["request_id", "meter_id", "sample_time"], "left")
     tag = F.when(power, F.col("group_tag")).otherwise(F.col("tag"))
+    written = F.when(power, F.col("group_value")).otherwise(F.coalesce(value, F.lit(0.0)))
     late = (F.when(parse_sample_time(F.col("sample_time")).isNull(), F.lit("bad_time"))
             .when(power & F.col("station_id").isNull(), F.lit("unmapped"))
-            .when(unit_of(tag).isNull(), F.lit("no_unit")))
+            .when(unit_of(tag).isNull(), F.lit("no_unit"))
+            .when(to_stored(written).isNull(), F.lit("too_large")))
     return joined.select("request_id", "seq", "measure",
                          F.coalesce(F.col("early"), late).alias("reason"))
 

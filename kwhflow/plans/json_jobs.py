@@ -16,6 +16,7 @@ from kwhflow.operators import normalise as norm
 from kwhflow.operators import serving as srv
 from kwhflow.operators.rejects import reading_reasons
 from kwhflow.plans.context import Intake
+from kwhflow.session import run_folder
 from kwhflow.sources.requests import distinct_readings
 
 DISPATCH_COLUMNS = ("request_id", "seq", "measure", "period", "id", "tag", "sample_time", "value")
@@ -86,10 +87,15 @@ def _stored_fields(ctx: Intake) -> DataFrame:
     return srv.with_stored_fields(srv.routed(ctx.normalised()))
 
 
-def complete_row_filter(spark: SparkSession, base: str) -> DataFrame:
-    """Routed rows marked complete or with their first missing stored field."""
-    return _stored_fields(Intake(spark, base)).select(
-        "request_id", "seq", "complete", "first_missing")
+def complete_row_filter(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Routed rows marked complete or with their first missing stored field.
+
+    Incomplete rows are written to the rejects table ``target``, a new folder by default.
+    """
+    rows = _stored_fields(Intake(spark, base)).select("request_id", "seq", "complete", "first_missing")
+    (rows.where(~F.col("complete")).select("request_id", "seq", F.col("first_missing").alias("reason"))
+     .write.parquet(target or run_folder(spark, "complete_row_filter")))
+    return rows
 
 
 def serving_projection(spark: SparkSession, base: str) -> DataFrame:

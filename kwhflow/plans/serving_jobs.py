@@ -8,12 +8,14 @@ output lives in a fresh run folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwhflow.functions.keys import reverse_of_key
+from kwhflow.functions.times import parse_sample_time
 from kwhflow.operators import serving as srv
 from kwhflow.plans.context import Intake
 from kwhflow.plans.json_jobs import reasons
@@ -27,7 +29,7 @@ FINAL_COLUMNS = ("period", "row_key", "measure_point_id", "sample_time", "measur
 @dataclass
 class ServingLoad:
     table: ServingTable
-    report: DataFrame | None
+    report: DataFrame
     folder: str
 
     def final(self, flag: str, source: str) -> DataFrame:
@@ -45,29 +47,69 @@ class ServingLoad:
 
 
 def load_serving(ctx: Intake, job: str, normalised: DataFrame, rejects: DataFrame | None,
-                 source: str = "requests") -> ServingLoad:
-    """Seed a serving table from ``serving_rows`` and upsert ``normalised`` into it."""
-    folder = run_folder(ctx.spark, job)
+                 source: str = "requests", target: str | None = None) -> ServingLoad:
+    """Upsert ``normalised`` into the serving table of the folder ``target``.
+
+    The table is created from ``serving_rows`` if the folder has none; by default the folder is new.
+    Each load keeps its report and its rejects in a folder of its own below ``loads``.
+    """
+    folder = target or run_folder(ctx.spark, job)
     table = ServingTable(ctx.spark, f"{folder}/serving", f"{folder}/landing")
-    table.create(ctx.table("serving_rows"))
+    if not table.exists():
+        table.create(ctx.table("serving_rows"))
     report = table.upsert(srv.serving_candidates(normalised), source=source)
-    if report is not None:
-        report.write.parquet(f"{folder}/upsert_report")
+    load = f"{folder}/loads/{uuid.uuid4().hex[:12]}"
+    report.write.parquet(f"{load}/upsert_report")
     if rejects is not None:
-        rejects.write.parquet(f"{folder}/rejects")
+        rejects.write.parquet(f"{load}/rejects")
     return ServingLoad(table, report, folder)
 
 
-def _json_load(spark: SparkSession, base: str, job: str) -> ServingLoad:
+def _json_load(spark: SparkSession, base: str, job: str, target: str | None = None,
+               month: str | None = None) -> ServingLoad:
+    """Load all JSON requests, or those received in one ``month``."""
     ctx = Intake(spark, base)
+    if month is not None:
+        ctx.requests = ctx.requests.where(_month(F.col("received_at")) == F.lit(month))
     rejected = reasons(ctx).where(F.col("reason").isNotNull()).select(
         F.lit("json").alias("channel"), "request_id", "seq", "reason")
-    return load_serving(ctx, job, ctx.normalised(), rejected)
+    return load_serving(ctx, job, ctx.normalised(), rejected, target=target)
+
+
+def _month(time: Column) -> Column:
+    return F.date_format(time, "yyyy-MM")
+
+
+def serving_from_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """All JSON requests merged into the day and month tables of ``target``, by default new ones."""
+    return _json_load(spark, base, "serving_from_requests", target).final("from_requests", "requests")
+
+
+def incremental_serving_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load the JSON requests month by month into one lasting table; one row per load.
+
+    Running it again into the same ``target`` changes no stored row.
+    """
+    folder = target or run_folder(spark, "incremental_serving_load")
+    requests = Intake(spark, base).requests.where(F.col("channel") == F.lit("json"))
+    months = [r.month for r in requests.select(_month(F.col("received_at")).alias("month")).distinct().collect()]
+    done = []
+    for month in sorted(months):
+        load = _json_load(spark, base, "incremental_serving_load", folder, month)
+        actions = {r.action: r["count"] for r in load.report.groupBy("action").count().collect()}
+        done.append((month, actions.get("insert", 0), actions.get("update", 0), load.table.read().count()))
+    return spark.createDataFrame(done, "load_month string, inserted long, updated long, table_rows long")
 
 
-def serving_from_requests(spark: SparkSession, base: str) -> DataFrame:
-    """All JSON requests merged into the stored day and month tables."""
-    return _json_load(spark, base, "serving_from_requests").final("from_requests", "requests")
+def missing_day_report(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of days without a reading between days that have one, per station and tag."""
+    stored = _json_load(spark, base, "missing_day_report").table.read_period("day")
+    days = stored.select("measure_point_id", "measure_tag",
+                         F.to_date(parse_sample_time(F.col("sample_time"))).alias("day")).where("day is not null").distinct()
+    before = F.lag("day").over(Window.partitionBy("measure_point_id", "measure_tag").orderBy("day"))
+    return (days.withColumn("before", before).where(F.datediff("day", "before") > 1)
+            .select("measure_point_id", "measure_tag", F.date_add("before", 1).alias("first_day"),
+                    F.date_sub("day", 1).alias("last_day"), (F.datediff("day", "before") - 1).alias("days")))
 
 
 def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:

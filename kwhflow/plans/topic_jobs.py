@@ -101,15 +101,24 @@ def consumed_from_ledger(spark: SparkSession, base: str) -> DataFrame:
 
 
 def offset_ledger_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """The ledger after consuming the reading topic to its end."""
+    """The ledger after loading the reading topic to its end; it moves once the data is stored."""
     prepare(spark)
-    folder = run_folder(spark, "offset_ledger_upsert")
-    ledger = tables.read(spark, base, "offset_ledger")
-    new = off.upsert_ledger(ledger, consumed_from_ledger(spark, base), int(time.time() * 1000))
+    load = StreamLoad(spark, run_folder(spark, "offset_ledger_upsert"))
+    folder, ledger = load.folder, tables.read(spark, base, "offset_ledger")
+    consumed = consumed_from_ledger(spark, base)
+    load.table.create(tables.read(spark, base, "serving_rows"))
+    load.table.upsert(route_decoded(decode_messages(consumed)).where(F.col("reason").isNull()), source="stream")
+    new = off.upsert_ledger(ledger, consumed, int(time.time() * 1000))
     new.write.parquet(f"{folder}/ledger")
     return spark.read.parquet(f"{folder}/ledger")
 
 
+def subscription_start_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """Where a subscription to each topic starts, so that no consumed message is read again."""
+    prepare(spark)
+    return off.start_offsets(tp.read_topic(spark, _log_path(base), topic=None), tables.read(spark, base, "offset_ledger"))
+
+
 def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     """How far the stored positions trail each reading-topic partition's end."""
     prepare(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhflow.plans.context import Intake
+from kwhflow.session import run_folder
 from kwhflow.sources import workbooks as wb
 
 
@@ -39,12 +40,18 @@ def header_row_skip(spark: SparkSession, base: str) -> DataFrame:
         F.col("data_rows").cast("bigint").alias("data_rows"))
 
 
-def workbook_reject(spark: SparkSession, base: str) -> DataFrame:
-    """Workbooks rejected for an absent or mistyped cell, with the first such cell."""
+def workbook_reject(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Workbooks rejected for an absent or mistyped cell, with the first such cell.
+
+    Rejected files are written to the rejects table ``target``, a new folder by default.
+    """
     books, _ = _assess(spark, base)
-    return books.where(F.col("header_ok")).select(
+    checked = books.where(F.col("header_ok")).select(
         "request_id", "rejected", F.col("bad_row").cast("int").alias("bad_row"),
         F.col("bad_col").cast("int").alias("bad_col"))
+    (checked.where("rejected").select("request_id", F.lit("bad_cell").alias("reason"), "bad_row", "bad_col")
+     .write.parquet(target or run_folder(spark, "workbook_reject")))
+    return checked
 
 
 def _scan(spark: SparkSession, base: str, kind: str) -> DataFrame:

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,6 @@ DATA_COLUMNS = ("row_key", "measure_point_id", "sample_time", "measure_tag", "va
                 "loaded_at", "version", "source")
 PARTITIONS = ("period", "sample_month")
 
-REPORT_SCHEMA = ("period STRING, row_key STRING, action STRING, "
-                 "old_value1 DECIMAL(28,6), new_value1 DECIMAL(28,6)")
 
 
 class ServingTable:
@@ -78,32 +77,32 @@ class ServingTable:
         )
         self._write(rows)
 
-    def upsert(self, candidates: DataFrame, source: str) -> DataFrame | None:
+    def exists(self) -> bool:
+        """Whether rows were ever stored at the table's path."""
+        try:
+            self.spark.read.parquet(self.path)
+        except AnalysisException:
+            return False
+        return True
+
+    def upsert(self, candidates: DataFrame, source: str) -> DataFrame:
         """Merge ``candidates`` and return the per-key write report.
 
         ``candidates`` need ``period, sample_month``, the six stored fields
         and ``version``.  The report lists each written key with its action
         ('insert' or 'update'), the value stored before and the value after.
-        An empty batch writes nothing and returns None.
+        An empty batch changes nothing and gives an empty report.
         """
         batch = f"{self.landing}/{uuid.uuid4().hex}"
-        (candidates.select(
+        incoming = candidates.select(
             "period", "sample_month", "row_key", "measure_point_id", "sample_time",
             "measure_tag", F.col("value1").cast("decimal(28,6)").alias("value1"), "unit",
             F.lit(None).cast("timestamp").alias("loaded_at"), "version",
-            F.lit(source).alias("source"), F.lit(True).alias("incoming"),
-        ).write.parquet(f"{batch}/incoming"))
-        new = self.spark.read.parquet(f"{batch}/incoming")
-        # At most two periods times the months present: a small, bounded list.
-        touched = [(r["period"], r["sample_month"])
-                   for r in new.select(*PARTITIONS).distinct().collect()]
-        if not touched:
-            return None
-        in_touched = None
-        for period, month in touched:
-            cond = (F.col("period") == F.lit(period)) & (F.col("sample_month") == F.lit(month))
-            in_touched = cond if in_touched is None else in_touched | cond
-        stored = self.read().where(in_touched).select(
+            F.lit(source).alias("source"), F.lit(True).alias("incoming"))
+        incoming.write.parquet(f"{batch}/incoming")
+        new = self.spark.read.schema(incoming.schema).parquet(f"{batch}/incoming")
+        touched = new.select(*PARTITIONS).distinct()
+        stored = self.read().join(touched, list(PARTITIONS), "left_semi").select(
             "period", "sample_month", "row_key", "measure_point_id", "sample_time",
             "measure_tag", "value1", "unit", "loaded_at", "version", "source",
             F.lit(False).alias("incoming"))
@@ -120,7 +119,7 @@ class ServingTable:
                  *[F.col(f"top.{c}").alias(c) for c in DATA_COLUMNS if c != "row_key"],
                  "old_value1", "existed", "written")
         merged.write.parquet(f"{batch}/merged")
-        landed = self.spark.read.parquet(f"{batch}/merged")
+        landed = self.spark.read.schema(merged.schema).parquet(f"{batch}/merged")
         self._write(landed)
         return landed.where(F.col("written") == 1).select(
             "period", "row_key",

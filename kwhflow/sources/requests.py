@@ -38,7 +38,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     de-duplication is an aggregate, so copies collapse map-side before the
     shuffle even when one key has very many of them.
     """
-    return readings.dropDuplicates(["request_id", "seq"])
+    return readings.distinct()
 
 
 def json_readings(requests: DataFrame, readings: DataFrame) -> DataFrame:
