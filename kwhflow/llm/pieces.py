@@ -25,10 +25,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
+from kwhflow.llm.caches import make_room
 from kwhflow.llm.frames import documents_of
 
 SPACE = "▁"  # stands for a space in pieces
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 BLOCK = 256  # characters that the search takes in at once
 CACHED_PIECES = 100_000
 UNKNOWN_PENALTY = 10.0  # how far below the lowest score an unknown character lies
@@ -207,8 +208,7 @@ class PieceModel:
                 if len(run) < BLOCK:
                     known[run] = ids
             packed.append(ids)
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        make_room(known, CACHED_WORDS, 0)
         return b"".join(packed)
 
     def encode(self, text: bytes) -> np.ndarray:
@@ -220,9 +220,8 @@ class PieceModel:
             return np.frombuffer(self._packed(first + text.decode().replace(" ", SPACE)), "<i4")
         words, known = text.split(b" "), self.known_words
         new = set(words).difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = set(words)
+        if make_room(known, CACHED_WORDS, len(new)):
+            new = set(words).difference(known)
         for word in new:
             known[word] = self._packed(SPACE + word.decode())
         return np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")

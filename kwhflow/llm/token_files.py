@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kwhflow.llm.caches import make_room
 from kwhflow.llm.frames import batches_of, documents_of
 
 # Magic numbers of the Zstandard format and its seekable extension.
@@ -37,7 +38,7 @@ FOOTER = struct.Struct("<IB")  # frames and flags, before the closing magic numb
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 FILE_BYTES = 64 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 TEXTS = 500  # that are encoded together
 NO_ID = -(2**63)  # stands for a null doc_id
 
@@ -120,9 +121,8 @@ class WordEncoder:
         words = [self._lower(text).split() for text in texts]
         known = self.known
         new = set().union(*words).difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = set().union(*words)
+        if make_room(known, CACHED_WORDS, len(new)):
+            new = set().union(*words).difference(known)
         parts = {word: self._parts(word) for word in new}
         self._learn(set(chain.from_iterable(parts.values())).difference(known))
         known.update((word, b"".join(map(known.__getitem__, some))) for word, some in parts.items() if len(some) > 1)
