@@ -39,6 +39,7 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 FILE_BYTES = 64 << 20
 CACHED_WORDS = 600_000
+WORD_END = "</w>"
 TEXTS = 500  # that are encoded together
 NO_ID = -(2**63)  # stands for a null doc_id
 
@@ -115,6 +116,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)  # ids that only end a run of letters or signs
+        for token, i in self.tokenizer.get_vocab().items():
+            self.closes[i] = token.endswith(WORD_END)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -129,6 +133,15 @@ class WordEncoder:
         return [b"".join(map(known.__getitem__, some)) for some in words]
 
     def _learn(self, words: set[bytes]) -> None:
+        """Encode new words. Those of letters only are encoded as one text, as each has one closing id."""
+        letters = [word for word in words if word.decode().isalpha()]
+        ids = np.array(self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
+        if len(ends) == len(letters):
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(letters, ends.tolist()):
+                self.known[word], start = packed[start:end], end
+            words = words.difference(letters)
         encodings = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         self.known.update((w, struct.pack(f"<{len(ids)}I", *ids)) for w, ids in zip(words, (e.ids for e in encodings)))
 

@@ -13,7 +13,7 @@ from kwhflow.llm import token_files
 
 ODD = ["Hello, World's END!", " lead  double\t\ttab\nline\r\nend ", "naïve café ΣΑΣ İstanbul 123 456",
        "<|endoftext|> in<|startoftext|>side", "a b c\x85d\x1ce", "汉字 かな 😀👍🏽 é̂", "", "   ",
-       "don't we'll ... ###$$$ x" * 50, "́start ́mid", "q" * 5000, "The END., x.,y ###., é. 12. H\u0331 T\u0308", "<|ENDOFTEXT|> H\u0331"]
+       "don't we'll ... ###$$$ x" * 50, "́start ́mid", "q" * 5000, "The END., x.,y ###., é. 12. H\u0331 T\u0308", "<|ENDOFTEXT|> H\u0331", "ẞtraße ŉa ǅ ªº ⅷ ﬁn"]
 
 
 @pytest.fixture(scope="module")
