@@ -7,7 +7,6 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from kwhflow.llm import pieces
-from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
