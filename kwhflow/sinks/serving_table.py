@@ -40,7 +40,6 @@ DATA_COLUMNS = ("row_key", "measure_point_id", "sample_time", "measure_tag", "va
 PARTITIONS = ("period", "sample_month")
 
 
-
 class ServingTable:
     """A partitioned serving table at ``path``; ``landing`` holds batch folders."""
 
