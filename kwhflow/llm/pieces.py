@@ -205,7 +205,7 @@ class PieceModel:
             if (ids := known.get(run)) is None:
                 blocks = (run[i:i + BLOCK] for i in range(0, len(run), BLOCK))
                 ids = np.array([i for piece in self.segments(blocks) for i in self.piece_ids(piece)], "<i4").tobytes()
-                if len(run) < BLOCK:
+                if len(run) < min(BLOCK, len(text)):  # a run that is the whole text is the caller's to remember
                     known[run] = ids
             packed.append(ids)
         make_room(known, CACHED_WORDS, 0)
