@@ -9,17 +9,17 @@ published, else '500'.  The status says nothing about storage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kwhflow.functions.messages import decode_frame, encode_payload, message_key
 from kwhflow.operators import envelopes as env
 from kwhflow.operators import normalise as norm
-from kwhflow.operators.rejects import dropped_by_normaliser
+from kwhflow.operators.rejects import dropped_by_normaliser, reading_reasons
 from kwhflow.plans.context import Intake
 from kwhflow.plans.form_jobs import decoded_labels
-from kwhflow.plans.json_jobs import reasons
 from kwhflow.plans.serving_jobs import load_serving
 from kwhflow.session import run_folder
 from kwhflow.sinks.topic_folder import publish_folder
@@ -165,22 +165,31 @@ def publish_status(spark: SparkSession, base: str) -> DataFrame:
     return env.publish_status(reqs, log).select("request_id", "channel", "published", "status")
 
 
-def all_channels_to_serving(spark: SparkSession, base: str) -> DataFrame:
-    """JSON, form and workbook requests together into the serving tables."""
+def all_channels_to_serving(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """JSON, form and workbook requests together into the serving tables of ``target``, by default new ones."""
     ctx = Intake(spark, base)
     form = form_channel(ctx)
     books, _ = workbook_channel(ctx)
     normalised = ctx.normalised().unionByName(form.normalised).unionByName(books.normalised)
-    rejects = (reasons(ctx).where(F.col("reason").isNotNull())
-               .select(F.lit("json").alias("channel"), "request_id", "seq", "reason")
-               .unionByName(dropped_by_normaliser(
-                   form.readings.withColumn("measure", norm.measure_of(F.col("flag"))))
-                   .select(F.lit("form").alias("channel"), "request_id", "seq", "reason"))
-               .unionByName(dropped_by_normaliser(
-                   books.readings.withColumn("measure", norm.measure_of(F.col("flag"))))
-                   .select(F.lit("workbook").alias("channel"), "request_id", "seq", "reason"))
-               .unionByName(books.summary.where(F.col("outcome") != F.lit("ok")).select(
-                   F.lit("workbook").alias("channel"), "request_id",
-                   F.lit(None).cast("int").alias("seq"), F.col("outcome").alias("reason"))))
-    load = load_serving(ctx, "all_channels_to_serving", normalised, rejects)
+    rejects = reduce(DataFrame.unionByName, [
+        unstored(ctx, "json", ctx.json_readings),
+        unstored(ctx, "form", form.readings),
+        unstored(ctx, "workbook", books.readings),
+        whole_submissions("form", form.summary.where(F.col("readings") == 0), F.lit("no_readings")),
+        whole_submissions("workbook", books.summary.where(F.col("outcome") != F.lit("ok")), F.col("outcome"))])
+    load = load_serving(ctx, "all_channels_to_serving", normalised, rejects, target=target)
     return load.final("from_requests", "requests")
+
+
+def unstored(ctx: Intake, channel: str, readings: DataFrame) -> DataFrame:
+    """Readings of one channel that no table takes, with the first reason."""
+    measured = readings.withColumn("measure", norm.measure_of(F.col("flag")))
+    sums = norm.power_sum(measured.where(F.col("measure") == F.lit("power")))
+    return (reading_reasons(measured, norm.station_lookup(sums, ctx.id_map)).where(F.col("reason").isNotNull())
+            .select(F.lit(channel).alias("channel"), "request_id", "seq", "reason"))
+
+
+def whole_submissions(channel: str, submissions: DataFrame, reason: Column) -> DataFrame:
+    """Rejects of submissions that gave no reading at all."""
+    return submissions.select(F.lit(channel).alias("channel"), "request_id",
+                              F.lit(None).cast("int").alias("seq"), reason.alias("reason"))

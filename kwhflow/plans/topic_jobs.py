@@ -133,11 +133,13 @@ def duplicate_message_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _stream_load(spark: SparkSession, base: str, job: str, resume: bool,
-                 stored: bool = True) -> StreamLoad:
+                 target: str | None = None) -> StreamLoad:
+    """Run the stream into the folder ``target``; one that was stopped there goes on from its checkpoint."""
     prepare(spark)
-    load = StreamLoad(spark, run_folder(spark, job))
+    load = StreamLoad(spark, target or run_folder(spark, job))
     ledger = tables.read(spark, base, "offset_ledger")
-    load.seed(tables.read(spark, base, "serving_rows") if stored else None, ledger)
+    if not load.is_seeded():
+        load.seed(tables.read(spark, base, "serving_rows"), ledger)
     messages = tp.stream_topic(spark, _log_path(base), max_files_per_trigger=1)
     if resume:
         messages = resume_filter(messages, ledger)
@@ -145,14 +147,14 @@ def _stream_load(spark: SparkSession, base: str, job: str, resume: bool,
     return load
 
 
-def stream_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Streaming load of the whole reading topic into the serving tables."""
-    return _stream_load(spark, base, "stream_ingest", resume=False).final()
+def stream_ingest(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Streaming load of the whole reading topic into the serving tables of ``target``, by default new ones."""
+    return _stream_load(spark, base, "stream_ingest", resume=False, target=target).final()
 
 
-def stream_resume(spark: SparkSession, base: str) -> DataFrame:
-    """Streaming load restarted from the stored ledger positions."""
-    return _stream_load(spark, base, "stream_resume", resume=True).final()
+def stream_resume(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Streaming load that starts at the stored ledger positions, or at the checkpoint that ``target`` has."""
+    return _stream_load(spark, base, "stream_resume", resume=True, target=target).final()
 
 
 def late_correction(spark: SparkSession, base: str) -> DataFrame:
@@ -172,14 +174,19 @@ def late_correction(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce(F.col("replaced"), F.lit(False)).alias("replaced"))
 
 
-def serving_rebuild_from_topic(spark: SparkSession, base: str) -> DataFrame:
+def current_tables(spark: SparkSession, target: str) -> StreamLoad:
+    """The newest complete rebuild below ``target``; its folder name begins with the time."""
+    return StreamLoad(spark, spark.read.parquet(f"{target}/_current").agg(F.max("current")).first()[0])
+
+
+def serving_rebuild_from_topic(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Day and month tables rebuilt from scratch by replaying the whole topic.
 
-    The rebuild writes a fresh table and then points the table's ``_current``
-    marker at it, so readers switch only to a complete table.
+    The rebuild writes fresh tables below ``target`` and then adds them to its ``_current`` list,
+    so readers, who open the last one listed, switch only to complete tables.
     """
     prepare(spark)
-    root = run_folder(spark, "serving_rebuild_from_topic")
+    root = target or run_folder(spark, "serving_rebuild_from_topic")
     load = StreamLoad(spark, f"{root}/v-{int(time.time() * 1000)}")
     load.seed(None, spark.createDataFrame([], tp.LEDGER_SCHEMA))
     # Land the decoded topic once; routing then reads plain columns instead of
@@ -187,7 +194,6 @@ def serving_rebuild_from_topic(spark: SparkSession, base: str) -> DataFrame:
     decode_messages(tp.read_topic(spark, _log_path(base))).write.parquet(f"{load.folder}/decoded")
     routed = route_decoded(spark.read.parquet(f"{load.folder}/decoded"))
     load.table.upsert(routed.where(F.col("reason").isNull()), source="stream")
-    spark.createDataFrame([(load.folder,)], "current STRING").write.mode("overwrite").parquet(
+    spark.createDataFrame([(load.folder,)], "current STRING").write.mode("append").parquet(
         f"{root}/_current")
-    current = spark.read.parquet(f"{root}/_current").first()["current"]
-    return StreamLoad(spark, current).final().drop("from_stream")
+    return current_tables(spark, root).final().drop("from_stream")
