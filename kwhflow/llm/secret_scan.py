@@ -8,6 +8,7 @@ secret, so that it also finds secrets that stand in such places but have no such
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -16,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from kwhflow.llm.crf import BEGIN, INSIDE, LABELS, OUTSIDE, Crf
 from kwhflow.llm.frames import documents_of, map_batches
@@ -28,13 +30,16 @@ KINDS = ("assign", "access", "hex", "secret")  # the last is the model's
 WORD = re.compile(rb"[^ \t\n\x0b\x0c\r]+")
 VALUE = re.compile(rb"[A-Za-z0-9+/_.=-]*[A-Za-z0-9]")
 SIZE = 1 << 14  # hashed features
+SHAPE = 6  # features of a word's own shape
 NEAR = 5  # words on each side of a secret that a training sequence has
 LEAST_CHARS = 8  # of a secret that the model adds
 CACHED_WORDS = 400_000
-PLAIN_PART = 10  # of the texts without a secret, one in so many gives a training sequence
+PLAIN = len(KINDS)  # the kind of a place in a text without a secret
+PLAIN_PART = 10  # of the texts without a secret, one in so many can give a training sequence
 
 _HEX_RUNS = bytes(0x78 if chr(b) in "0123456789abcdef" else 0x20 for b in range(256))
 _NAMES = re.compile(rb"passw|secret|token|api_?key", re.I)
+_LOWER_NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
 _KINDS_OF_BYTES = bytes(0x61 if b >= 0x80 or chr(b).isalpha() else 0x30 if chr(b).isdigit() else 0x2E for b in range(256))
 _CONTINUES = bytes(range(0x80, 0xC0))
 
@@ -42,7 +47,8 @@ _CONTINUES = bytes(range(0x80, 0xC0))
 def base_spans(text: bytes) -> list[tuple[int, int, int, int]]:
     """(start, kind, end, start of the secret itself) of all pattern matches, in bytes."""
     found = []
-    if _NAMES.search(text):
+    lower = text.lower()
+    if any(name in lower for name in _LOWER_NAMES):  # many times faster than a pattern that ignores case
         found += [(m.start(), 0, m.end(), m.start(2)) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     if b"AKIA" in text:
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
@@ -66,7 +72,7 @@ def plain_class(word: bytes) -> str | None:
 def word_features(word: bytes) -> list[int]:
     """Shape of a word: its length, its kinds of characters, how often they alternate, how many differ."""
     if plain := plain_class(word):
-        return _hashed(plain) + [SIZE] * 5
+        return _hashed(plain) + [SIZE] * (SHAPE - 1)
     value = max(VALUE.findall(word), key=len, default=b"") or word
     kinds = value.translate(_KINDS_OF_BYTES)
     changes = sum(a != b for a, b in zip(kinds, kinds[1:]))
@@ -151,48 +157,66 @@ class SecretModel:
         return [(start, end) for start, end in found if end - start >= LEAST_CHARS]
 
 
-def training_sequences(text: bytes) -> Iterator[tuple[list[list[int]], list[int]]]:
-    """(features, labels) around each secret that a pattern names, else of a stretch of some plain texts.
+def training_places(text: bytes, base: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """(kind, key, place) of each secret that a pattern names, else of the middle of some plain texts.
 
-    The words around a secret come a second time without the secret's own shape, so that the field also
-    learns from the surroundings alone.
+    The key is a hash of the text and the place, below 2^64, so that copies of a text share their keys.
     """
+    if base:
+        places = {secret: kind for _, kind, _, secret in reversed(base)}
+    elif crc32(text) % PLAIN_PART or not text or text.isspace():
+        return
+    else:
+        places = {len(text) // 2: PLAIN}
+    whole = xxh64_intdigest(text)
+    for place, kind in places.items():
+        yield kind, xxh64_intdigest(place.to_bytes(8, "big"), whole), place
+
+
+def training_sequences(text: bytes, parts: dict[int, float]) -> Iterator[tuple[int, list[list[int]], list[int]]]:
+    """(key, features, labels) of the words around the text's training places, of each kind the part given."""
     base = base_spans(text)
-    if not base and crc32(text) % PLAIN_PART:
+    drawn = [(place, key) for kind, key, place in training_places(text, base) if key < parts.get(kind, 0) * 2**64]
+    if not drawn:
         return
     matches = list(WORD.finditer(text))
-    if not matches:
-        return
-    labels, centres = [OUTSIDE] * len(matches), set() if base else {len(matches) // 2}
-    ends = [m.end() for m in matches]
+    labels, ends = [OUTSIDE] * len(matches), [m.end() for m in matches]
     for _, _, end, secret in base:
-        first = int(np.searchsorted(ends, secret, "right"))
-        for i in range(first, int(np.searchsorted(ends, end)) + 1):
+        first = bisect_right(ends, secret)
+        for i in range(first, bisect_left(ends, end) + 1):
             labels[i] = BEGIN if i == first else INSIDE
-        centres.add(first)
     whole = file_features(text)
-    for centre in sorted(centres):
+    for centre, key in {min(bisect_right(ends, place), len(ends) - 1): key for place, key in drawn}.items():
         some = range(max(0, centre - NEAR), min(len(matches), centre + NEAR + 1))
-        features = [word_features(matches[i][0]) + whole + [
+        yield key - 2**63, [word_features(matches[i][0]) + whole + [
             (neighbour_feature(matches[i + o][0]) + 7919 * o) % SIZE if 0 <= i + o < len(matches) else SIZE
-            for o in OFFSETS] for i in some]
-        yield features, [labels[i] for i in some]
-        if base:
-            shapeless = [[SIZE] * 6 + f[6:] if labels[i] != OUTSIDE else f for i, f in zip(some, features)]
-            yield shapeless, [labels[i] for i in some]
+            for o in OFFSETS] for i in some], [labels[i] for i in some]
+
 
+def learn_secrets(documents: DataFrame, most: int = 2000) -> SecretModel:
+    """Train the field on about `most` places of each kind of pattern and as many without a secret.
 
-def learn_secrets(documents: DataFrame, most_documents: int = 12_000) -> SecretModel:
-    """Train the field on about `most_documents` texts, chosen by a hash of the text, or all if there are fewer."""
+    They are drawn by a hash from those of all documents, or all are taken if there are fewer, so rare
+    secrets are learned from however many texts have none. Copies of a text count once. The words around
+    a secret come a second time without the secret's own shape, so that the field also learns from the
+    surroundings alone.
+    """
     texts = documents.where("text is not null").select("doc_id", "text")
-    part = min(1.0, most_documents / max(1, texts.count()))
+
+    def keys(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for _, text in documents_of(batch):
+            yield from ((kind, key - 2**63) for kind, key, _ in training_places(text, base_spans(text)))
+
+    counts = (map_batches(texts, keys, "kind int, key long").groupBy("kind")
+              .agg(F.approx_count_distinct("key").alias("n")).collect())
+    parts = {row.kind: min(1.0, most / max(1, row.n)) for row in counts}
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for _, text in documents_of(batch):
-            yield from training_sequences(text)
+            yield from training_sequences(text, parts)
 
-    sequences = map_batches(texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part * 1_000_000), rows,
-                            "features array<array<int>>, labels array<int>").collect()
+    sequences = sorted(map_batches(texts, rows, "key long, features array<array<int>>, labels array<int>")
+                       .dropDuplicates(["key"]).collect(), key=lambda row: row.key)
     if not sequences:
         return SecretModel(Crf(np.zeros((SIZE + 1, LABELS)) + [0, 0, 100], np.zeros((LABELS, LABELS))))
     longest, width = 2 * NEAR + 1, len(sequences[0].features[0])
@@ -201,7 +225,12 @@ def learn_secrets(documents: DataFrame, most_documents: int = 12_000) -> SecretM
     for i, row in enumerate(sequences):
         features[i, :len(row.labels)] = row.features
         labels[i, :len(row.labels)] = row.labels
-    return SecretModel(Crf.fit(features, labels, np.array([len(r.labels) for r in sequences]), SIZE + 1))
+    lengths = np.array([len(row.labels) for row in sequences])
+    named = (labels != OUTSIDE).any(axis=1)
+    shapeless = features[named]
+    shapeless[..., :SHAPE][labels[named] != OUTSIDE] = SIZE
+    return SecretModel(Crf.fit(np.concatenate([features, shapeless]), np.concatenate([labels, labels[named]]),
+                               np.concatenate([lengths, lengths[named]]), SIZE + 1))
 
 
 def secret_report(documents: DataFrame, model: SecretModel) -> DataFrame:

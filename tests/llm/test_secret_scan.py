@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from kwhflow.llm.crf import Crf
-from kwhflow.llm.secret_scan import learn_secrets, secret_report
+from kwhflow.llm.secret_scan import learn_secrets, secret_report, training_sequences
 from tests.conftest import data_dir
 
 
@@ -47,6 +47,20 @@ def test_pattern_spans_and_model_spans(spark):
     assert secret_report(frame.limit(0), learn_secrets(frame.limit(0))).count() == 0
 
 
+def test_rare_secrets_are_learned_and_long_lists_are_drawn_from(spark):
+    # Texts and credentials made up for this test.
+    digest = lambda i: hashlib.sha256(str(i).encode()).hexdigest()
+    plain = spark.range(100_000).selectExpr("id doc_id", "concat('The of on and erre line ', id, ' is a plain text') text")
+    rare = [(-i, f'The erre token = "{digest(i)[:30].upper()}xY" and the of on') for i in range(1, 7)]
+    model = learn_secrets(plain.union(spark.createDataFrame(rare, plain.schema)))
+    hidden = [(1, 'The erre token = {"Zk3v9QpL7xT2mW8sR4nB6yHd0uCf5aJg1eKi"} and the of on')]
+    assert "secret:" in secret_report(spark.createDataFrame(hidden, plain.schema), model).first().spans
+    assert secret_report(plain.limit(2000), model).where("spans != ''").count() == 0
+
+    checksums = "\n".join(f"{digest(i)}  file{i}" for i in range(20_000)).encode()
+    assert 300 < sum(1 for _ in training_sequences(checksums, {2: 500 / 20_000})) < 700
+
+
 def test_decoding_equals_all_label_sequences():
     rng = np.random.default_rng(1)
     for _ in range(60):
