@@ -21,7 +21,11 @@ SPAN = "struct<start:long,rank:int,end:long,kind:string,score:double>"
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data. `words` near a span, before it, raise its score from `score` by 0.2."""
+    """A kind of personal data. `words` near a span, before it, raise its score from `score` by 0.2.
+
+    `ahead` is for a kind whose spans can overlap: its first group looks ahead at the whole span, while the
+    pattern itself takes in only the start, so that a span that fails its check hides none that begins within it.
+    """
 
     name: str
     pattern: str
@@ -29,6 +33,28 @@ class Kind:
     score: float
     words: str
     base: bool = True
+    ahead: bool = False
+
+
+# Characters of an account, by the country codes that have accounts of that length.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI BF CF CG CM DJ FR GA GR IT KM MC MG MR SM TD",
+    28: "AL AZ BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
+
+def _account() -> str:
+    """An account in groups of four, as long as its country has them; that of another country, up to its last group."""
+    def rest(length: int) -> str:
+        groups, last = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{last}}}" if last else "")
+
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{rest(length)}" for length, codes in ACCOUNT_LENGTHS.items()]
+    others = (f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})"
+              "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+    return "|".join([*known, others])
 
 
 def _from_run(characters: str) -> str:
@@ -42,8 +68,8 @@ KINDS = (
     Kind("ip", _from_run("0-9") + r"[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"[0-9]\.[0-9]", 0.6, "ip|address|server|host"),
     Kind("card", _from_run("0-9") + r"[0-9](?:[ -]?[0-9])++", "[0-9][ -]?[0-9]", 0.7, "card|visa|master|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", 0.6, "phone|call|tel|fax|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         "[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank", base=False),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=({_account()}))[A-Z]{{2}}[0-9]{{2}}", "[A-Z]{2}[0-9]{2}", 0.8, "iban|account|bank",
+         base=False, ahead=True),
 )
 
 
@@ -87,17 +113,24 @@ def _confirmed(kind: str, match: Column) -> Column:
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """The confirmed spans of one kind, in order."""
     def located(matches: Column) -> Column:
-        def ends(pieces: Column) -> Column:
+        def ends(pieces: Column, wholes: Column) -> Column:
             both = F.zip_with(matches, F.slice(pieces, 1, F.size(matches)), lambda m, p: F.length(m) + F.length(p))
-            return let(running_totals(F.transform(both, lambda n: n.cast("long"))), lambda totals: F.filter(
-                F.transform(matches, lambda match, i: F.struct(
-                    (F.get(totals, i) - F.length(match)).alias("start"), F.lit(rank).alias("rank"),
-                    F.get(totals, i).alias("end"), F.lit(kind.name).alias("kind"),
+
+            def span(totals: Column, match: Column, i: Column) -> Column:
+                start, whole = F.get(totals, i) - F.length(match), F.get(wholes, i) if kind.ahead else match
+                return F.struct(
+                    start.alias("start"), F.lit(rank).alias("rank"),
+                    (start + F.length(whole) if kind.ahead else F.get(totals, i)).alias("end"), F.lit(kind.name).alias("kind"),
                     F.when(F.lower(F.right(F.get(pieces, i), F.lit(CONTEXT_CHARS))).rlike(kind.words), kind.score + 0.2)
-                    .otherwise(kind.score).alias("score"), _confirmed(kind.name, match).alias("confirmed"))),
-                lambda span: span["confirmed"]))
+                    .otherwise(kind.score).alias("score"), _confirmed(kind.name, whole).alias("confirmed"))
+
+            return let(running_totals(F.transform(both, lambda n: n.cast("long"))), lambda totals: F.filter(
+                F.transform(matches, lambda match, i: span(totals, match, i)), lambda s: s["confirmed"]))
 
-        found = F.transform(let(F.split(text, kind.pattern), ends), lambda s: s.dropFields("confirmed"))
+        pieces = F.split(text, kind.pattern)
+        spans = (let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1)), lambda wholes: let(
+            pieces, lambda p: ends(p, wholes))) if kind.ahead else let(pieces, lambda p: ends(p, matches)))
+        found = F.transform(spans, lambda s: s.dropFields("confirmed"))
         return F.when(F.size(matches) > 0, found.cast(f"array<{SPAN}>"))
 
     found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), located)

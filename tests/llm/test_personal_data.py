@@ -55,6 +55,18 @@ def test_very_long_runs_take_linear_time(spark):
     assert [r.spans for r in personal_data(frame).orderBy("doc_id").collect()] == ["", "", "", "email:0:1000006", ""]
 
 
+def test_accounts_are_found_whatever_stands_next_to_them(spark):
+    # Accounts from public examples of the format.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466",
+                "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "DE89370400440532013000", "MT84MALT011000012345MTLCAST001S"]
+    after = ["", " BIC CAIXESBB", " 2024-01-05", " EUR 100", " X", "BIC", ", 12"]
+    before = ["", "to ", "REF AB13 ", "BE12 "]
+    texts = [(f"{b}{account}{a}", f"iban:{len(b)}:{len(b + account)}") for account in accounts for a in after for b in before]
+    frame = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    for row in personal_data(frame).collect():
+        assert [s for s in row.spans.split(",") if s.startswith("iban")] == [texts[row.doc_id][1]], texts[row.doc_id]
+
+
 def test_accounts_context_and_redaction(spark):
     texts = {1: "Pay to GB82 WEST 1234 5698 7654 32 now", 2: "GB82 WEST 1234 5698 7654 33", 3: "call +1 (415) 555-7209!",
              4: "née a@b.org, c@d.org.", 5: "plain", 6: None}
