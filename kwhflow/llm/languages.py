@@ -1,6 +1,6 @@
 """Language identification with a bit-sliced Bloom filter of n-grams.
 
-Every row of the filter is a bit mask with one bit per language. An n-gram addresses a few rows;
+Every row of the filter is a bit mask with one bit per language, in as many words as that takes. An n-gram addresses a few rows;
 the AND of their masks names all languages that contain it, at once. A text's language is the one
 that contains most of its n-grams, after taking away the hits that its column's fill makes by chance.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,9 @@ def grams(text: bytes) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """The filter: `masks` has one row per address; `chance` is each language's rate of false hits."""
+    """The filter: `masks[w, a]` is word `w` of the mask at address `a`, with the languages from `w` times
+    its bits on; `chance` is each language's rate of false hits.
+    """
 
     languages: tuple[str, ...]
     masks: np.ndarray
@@ -54,17 +57,18 @@ class LanguageFilter:
 
     @classmethod
     def build(cls, known: dict[str, np.ndarray]) -> LanguageFilter:
-        """From the n-grams of each language. Up to 64 languages have a bit in the mask."""
+        """From the n-grams of each language. More than 64 languages take several words per mask."""
         languages = tuple(sorted(known))
-        if len(languages) > 64:
-            raise ValueError("a mask holds at most 64 languages")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= len(languages))
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64)
+                    if np.iinfo(t).bits >= min(len(languages), 64))
+        bits = np.iinfo(kind).bits
         most = max((len(g) for g in known.values()), default=0)
-        masks = np.zeros(1 << max(10, (BITS_PER_GRAM * most).bit_length()), kind)
-        for bit, language in enumerate(languages):
-            for rows in cls.rows_of(known[language], len(masks)):
-                masks[np.unique(rows)] |= kind(1 << bit)
-        fill = np.array([np.count_nonzero(masks & kind(1 << bit)) for bit in range(len(languages))]) / len(masks)
+        size = 1 << max(10, (BITS_PER_GRAM * most).bit_length())
+        masks = np.zeros((-(-len(languages) // bits), size), kind)
+        for i, language in enumerate(languages):
+            for rows in cls.rows_of(known[language], size):
+                masks[i // bits, np.unique(rows)] |= kind(1 << i % bits)
+        fill = np.array([np.count_nonzero(masks[i // bits] & kind(1 << i % bits)) for i in range(len(languages))]) / size
         return cls(languages, masks, fill ** len(MULTIPLIERS))
 
     def identify(self, text: bytes) -> tuple[str, float]:
@@ -72,12 +76,14 @@ class LanguageFilter:
         if not self.languages or not _LETTER.search(text.decode()):
             return UNDETERMINED, 0.0
         total, hits = 0, np.zeros(len(self.languages))
+        kind, bits = self.masks.dtype.type, 8 * self.masks.itemsize
         for values in grams(b" " + text + b"   "):
-            found = None
-            for rows in self.rows_of(values, len(self.masks)):
-                found = self.masks[rows] if found is None else found & self.masks[rows]
+            addresses = list(self.rows_of(values, self.masks.shape[1]))
             total += len(values)
-            hits += [np.count_nonzero(found & self.masks.dtype.type(1 << bit)) for bit in range(len(hits))]
+            for first, masks in zip(range(0, len(hits), bits), self.masks):
+                found = reduce(np.bitwise_and, (masks[rows] for rows in addresses))
+                hits[first:first + bits] += [np.count_nonzero(found & kind(1 << bit))
+                                             for bit in range(min(bits, len(hits) - first))]
         share = np.clip((hits / total - self.chance) / np.maximum(1 - self.chance, 1e-9), 0, 1)
         best = int(np.argmax(share))
         return self.languages[best], float(share[best])

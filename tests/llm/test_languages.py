@@ -27,6 +27,14 @@ def test_hits_equal_plain_sets_when_the_filter_is_sparse():
         assert languages.identify(text)[0] == lang
 
 
+def test_more_languages_than_one_mask_word_holds(spark):
+    # Texts in made-up languages, each with letters of its own.
+    rows = [(i, " ".join(chr(0x4E00 + 20 * i + j) * 3 for j in range(20)), f"x{i:03}") for i in range(150)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(frame, learn_languages(frame)).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {i: lang for i, _, lang in rows}
+
+
 def test_odd_texts_and_empty_tables(spark):
     rows = [(1, "the cat and the dog", "en", 1), (2, None, "en", 1), (3, "12 34 !!", None, 1), (4, "", "de", 1),
             (5, "der hund und die katze", "de", 1), (6, "Ж", None, 1), (7, "der hund " * 200_000, None, 1), (1, "the cat", None, 1)]
