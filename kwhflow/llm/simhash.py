@@ -21,9 +21,11 @@ from xxhash import xxh64_intdigest
 
 from kwhflow.llm.components import connected_components
 from kwhflow.llm.frames import documents_of, map_batches
+from kwhflow.session import run_folder
 
 BITS = 64
 SEED = 42
+ROW_ID = "struct<missing:boolean,id:long,row:long>"
 LEAF = 64  # node pairs with at most so many fingerprint pairs are compared directly
 FRONTIER = 1 << 19  # node pairs that are walked at once
 SUBTREES = 1 << 17  # fingerprints that are gathered before their subtrees are walked
@@ -49,13 +51,13 @@ def fingerprint(text: bytes, size: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(grams)).tobytes(), "big", signed=True)
 
 
-def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
+def fingerprints(documents: DataFrame, shingle_words: int, id_type: str = "long") -> DataFrame:
     """(doc_id, bits): the fingerprint of every document as a signed long."""
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc_id, text in documents_of(batch):
             yield doc_id, fingerprint(text, shingle_words)
 
-    return map_batches(documents, rows, "doc_id long, bits long")
+    return map_batches(documents, rows, f"doc_id {id_type}, bits long")
 
 
 class Forest:
@@ -170,7 +172,7 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int, id_type: str = "long") -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
     Documents are linked when their fingerprints differ in at most `max_bits` bits;
@@ -178,7 +180,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) ->
     Null and empty texts have fingerprint zero and are linked like any other. Equal fingerprints
     are one trie entry, so copies cost no comparisons. A repeated row comes back repeated.
     """
-    marked = fingerprints(documents, shingle_words).checkpoint()
+    marked = fingerprints(documents, shingle_words, id_type).checkpoint()
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     labels = connected_components(links(distinct, max_bits))
     classes = (distinct.join(labels, distinct.bits == labels.node, "left")
@@ -190,7 +192,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) ->
 
 
 def keep_first(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """The documents without near-duplicates: of each component the one with the smallest doc_id stays."""
-    found = near_duplicates(documents, shingle_words, max_bits)
-    later = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    """The documents without near-duplicates: of each component one row stays, that with the smallest doc_id.
+
+    Rows are told apart by a number of their own, stored with them, as a doc_id may be null or repeated.
+    Of rows with the same doc_id any one may stay; a null doc_id comes last.
+    """
+    spark, number = documents.sparkSession, "row"
+    while number in documents.columns:
+        number += "_"
+    folder = run_folder(spark, "numbered")
+    documents.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    row_id = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").cast("long").alias("id"),
+                      F.col(number).alias("row"))
+    found = near_duplicates(numbered.select(row_id.alias("doc_id"), "text"), shingle_words, max_bits, ROW_ID)
+    later = found.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias(number))
+    return numbered.join(later, number, "left_anti").select(documents.columns)

@@ -61,6 +61,13 @@ def test_near_duplicates_of_odd_texts(spark):
     assert simhash.near_duplicates(frame.limit(0), 3, 3).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = "a b c d e f g", "the quick brown fox jumps over it", "so many other words stand in here"
+    rows = [(1, one), (1, one), (2, one), (2, two), (None, two), (None, three), (None, three)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string"), 3, 3).collect()
+    assert sorted(kept, key=lambda r: r.text) == [(1, one), (None, three), (2, two)]
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     from xxhash import xxh64_intdigest
     text = "Ça va  bien\tmerci ça va bien"
