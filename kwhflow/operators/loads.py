@@ -58,12 +58,5 @@ def sharded_rows(loads: DataFrame, directory: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason).drop("known")
 
 
-def latest_per_key(rows: DataFrame, keys: list[str], fields: list[str]) -> DataFrame:
-    """Per key, the fields of the row with the greatest (batch_id, line_no)."""
-    top = F.max(F.struct("batch_id", "line_no", *[F.col(c).alias(f"v_{c}") for c in fields]))
-    return rows.groupBy(*keys).agg(top.alias("top")).select(
-        *keys, "top.batch_id", "top.line_no", *[F.col(f"top.v_{c}").alias(c) for c in fields])
-
-
 def formatted_sample_time(rows: DataFrame) -> Column:
     return format_sample_time(F.col("sampletime"))

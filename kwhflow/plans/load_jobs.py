@@ -10,6 +10,8 @@ from kwhflow.operators import loads as ld
 from kwhflow.session import prepare, run_folder
 from kwhflow.sinks.keyed_table import KeyedTable
 
+ROW_COLUMNS = ("batch_id", "line_no", "measurepointid", "sampletime", "measuretag", "value1", "unit")
+
 
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     prepare(spark)
@@ -34,14 +36,12 @@ def sharded_upsert(spark: SparkSession, base: str) -> DataFrame:
     marked = ld.sharded_rows(_read(spark, base, "quarter_hour_loads"),
                              _read(spark, base, "shard_directory"))
     marked.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejects")
-    kept = marked.where(F.col("reason").isNull()).drop("reason")
-    fields = ["measurepointid", "sampletime", "measuretag", "value1", "unit"]
-    winners = ld.latest_per_key(kept, ["table_index", "t_row"], fields)
+    kept = marked.where(F.col("reason").isNull()).select("table_index", "t_row", *ROW_COLUMNS)
     table = KeyedTable(spark, f"{folder}/quarter_hour", f"{folder}/landing",
                        keys=["table_index", "t_row"], order=["batch_id", "line_no"],
                        partitions=["table_index"])
-    stored = table.upsert(winners)
-    return stored.select("table_index", "t_row", "measurepointid", "sampletime", "measuretag",
+    table.upsert(kept)
+    return table.read().select("table_index", "t_row", "measurepointid", "sampletime", "measuretag",
                          F.col("value1").cast("double").alias("value1"), "unit")
 
 
@@ -51,12 +51,11 @@ def bulk_upsert(spark: SparkSession, base: str) -> DataFrame:
     rows = _read(spark, base, "quarter_hour_loads")
     rows.where(F.col("t_row").isNull()).withColumn("reason", F.lit("missing_t_row")).write.parquet(
         f"{folder}/rejects")
-    fields = ["measurepointid", "sampletime", "measuretag", "value1", "unit"]
-    winners = ld.latest_per_key(rows.where(F.col("t_row").isNotNull()), ["t_row"], fields)
+    kept = rows.where(F.col("t_row").isNotNull()).select("t_row", *ROW_COLUMNS)
     table = KeyedTable(spark, f"{folder}/bulk", f"{folder}/landing",
                        keys=["t_row"], order=["batch_id", "line_no"])
-    stored = table.upsert(winners)
-    return stored.select("t_row", "measurepointid", "sampletime", "measuretag",
+    table.upsert(kept)
+    return table.read().select("t_row", "measurepointid", "sampletime", "measuretag",
                          F.col("value1").cast("double").alias("value1"), "unit")
 
 
@@ -72,12 +71,10 @@ def cumulative_upsert(spark: SparkSession, base: str) -> DataFrame:
     rows = _read(spark, base, "cumulative_loads").withColumn(
         "reason", ld.first_missing(ld.CUMULATIVE_FIELDS))
     rows.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejects")
-    kept = rows.where(F.col("reason").isNull()).withColumn(
-        "sampletime", ld.formatted_sample_time(rows))
-    fields = ["measurepointid", "sampletime", "measuretag", "value1", "unit"]
-    winners = ld.latest_per_key(kept, ["row"], fields)
+    kept = (rows.where(F.col("reason").isNull()).withColumn("sampletime", ld.formatted_sample_time(rows))
+            .select("row", *ROW_COLUMNS))
     table = KeyedTable(spark, f"{folder}/cumulative", f"{folder}/landing",
                        keys=["row"], order=["batch_id", "line_no"])
-    stored = table.upsert(winners)
-    return stored.select("row", "measurepointid", "sampletime", "measuretag",
+    table.upsert(kept)
+    return table.read().select("row", "measurepointid", "sampletime", "measuretag",
                          F.col("value1").cast("double").alias("value1"), "unit")

@@ -51,3 +51,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; never reused."""
     return os.path.join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder wherever Spark stores it. Callers pass only folders that they wrote in the same run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,33 +1,20 @@
-"""The day and month serving tables as partitioned Parquet.
+"""The day and month serving tables: a keyed table partitioned by period and sample month.
 
-Layout: ``<root>/period=<day|month>/sample_month=<yyyy-MM>/*.parquet`` --
-``period=day`` is the day table and ``period=month`` the month table.  A row's
-``sample_month`` comes from its parsed sample time, which the row key encodes,
-so one key always lives in one partition.
+``period = day`` is the day table and ``period = month`` the month table. A row's ``sample_month``
+comes from its parsed sample time, which the row key encodes, so one key always lives in one slot.
 
-Each row carries the ``version`` that wrote it (a struct ordered by write
-order; null for rows loaded before versioning) and the ``source`` that wrote
-it.  An upsert:
-
-1. finds the partitions its candidates touch,
-2. reads only those partitions of the table (partition pruning),
-3. keeps, per key, the row with the greatest version -- one partial
-   aggregate over stored rows and candidates together,
-4. lands the merged partitions in a batch folder of its own, then
-5. overwrites exactly those partitions (dynamic partition overwrite).
-
-Replaying a batch produces the same rows, so replays are harmless.
+Each row carries the ``version`` that wrote it (a struct ordered by write order; null for rows loaded
+before versioning, which any version replaces) and the ``source`` that wrote it.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kwhflow.functions.times import sample_month
+from kwhflow.sinks.keyed_table import KeyedTable
 
 TABLE_SCHEMA = (
     "row_key STRING, measure_point_id STRING, sample_time STRING, measure_tag STRING, "
@@ -35,54 +22,29 @@ TABLE_SCHEMA = (
     "version STRUCT<t: TIMESTAMP, a: BIGINT, b: BIGINT>, source STRING, "
     "period STRING, sample_month STRING"
 )
-DATA_COLUMNS = ("row_key", "measure_point_id", "sample_time", "measure_tag", "value1", "unit",
-                "loaded_at", "version", "source")
-PARTITIONS = ("period", "sample_month")
-
 
-class ServingTable:
-    """A partitioned serving table at ``path``; ``landing`` holds batch folders."""
 
-    def __init__(self, spark: SparkSession, path: str, landing: str):
-        self.spark = spark
-        self.path = path
-        self.landing = landing
+class ServingTable(KeyedTable):
+    """The serving tables at ``path``; ``landing`` holds rows while they are merged."""
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
+    def __init__(self, spark: SparkSession, path: str, landing: str, buckets: int | None = None):
+        super().__init__(spark, path, landing, keys=["period", "row_key"], order=["version"],
+                         partitions=["period", "sample_month"], buckets=buckets,
+                         schema=StructType.fromDDL(TABLE_SCHEMA), report="value1")
 
     def read_period(self, period: str) -> DataFrame:
         """One period's table (the day table or the month table)."""
-        return self.read().where(F.col("period") == F.lit(period))
-
-    def _write(self, rows: DataFrame) -> None:
-        (rows.select(*DATA_COLUMNS, *PARTITIONS)
-         .sortWithinPartitions(*PARTITIONS, "row_key")
-         .write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS)
-         .parquet(self.path))
+        return self.read_partition(period)
 
     def create(self, stored: DataFrame) -> None:
         """Create the table from rows already stored (``serving_rows`` layout)."""
-        rows = stored.select(
+        super().upsert(stored.select(
             "row_key", "measure_point_id", "sample_time", "measure_tag",
             F.col("value1").cast("decimal(28,6)").alias("value1"), "unit",
             F.col("loaded_at").cast("timestamp").alias("loaded_at"),
-            F.lit(None).cast("struct<t: timestamp, a: bigint, b: bigint>").alias("version"),
+            F.lit(None).cast(self.schema["version"].dataType).alias("version"),
             F.lit(None).cast("string").alias("source"),
-            "period",
-            sample_month(F.col("sample_time")).alias("sample_month"),
-        )
-        self._write(rows)
-
-    def exists(self) -> bool:
-        """Whether rows were ever stored at the table's path."""
-        try:
-            self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return False
-        return True
+            "period", sample_month(F.col("sample_time")).alias("sample_month")))
 
     def upsert(self, candidates: DataFrame, source: str) -> DataFrame:
         """Merge ``candidates`` and return the per-key write report.
@@ -92,37 +54,10 @@ class ServingTable:
         ('insert' or 'update'), the value stored before and the value after.
         An empty batch changes nothing and gives an empty report.
         """
-        batch = f"{self.landing}/{uuid.uuid4().hex}"
-        incoming = candidates.select(
-            "period", "sample_month", "row_key", "measure_point_id", "sample_time",
-            "measure_tag", F.col("value1").cast("decimal(28,6)").alias("value1"), "unit",
+        report = super().upsert(candidates.select(
+            "row_key", "measure_point_id", "sample_time", "measure_tag",
+            F.col("value1").cast("decimal(28,6)").alias("value1"), "unit",
             F.lit(None).cast("timestamp").alias("loaded_at"), "version",
-            F.lit(source).alias("source"), F.lit(True).alias("incoming"))
-        incoming.write.parquet(f"{batch}/incoming")
-        new = self.spark.read.schema(incoming.schema).parquet(f"{batch}/incoming")
-        touched = new.select(*PARTITIONS).distinct()
-        stored = self.read().join(touched, list(PARTITIONS), "left_semi").select(
-            "period", "sample_month", "row_key", "measure_point_id", "sample_time",
-            "measure_tag", "value1", "unit", "loaded_at", "version", "source",
-            F.lit(False).alias("incoming"))
-        both = new.unionByName(stored)
-        order = F.struct(F.col("version").isNotNull().alias("has_version"),
-                         F.col("version").alias("v"))
-        payload = F.struct(order.alias("order"), *[F.col(c) for c in DATA_COLUMNS])
-        merged = both.groupBy("period", "sample_month", "row_key").agg(
-            F.max(payload).alias("top"),
-            F.max(F.when(~F.col("incoming"), F.col("value1"))).alias("old_value1"),
-            F.max(F.when(~F.col("incoming"), F.lit(1)).otherwise(F.lit(0))).alias("existed"),
-            F.max(F.col("incoming").cast("int")).alias("written"),
-        ).select("period", "sample_month", "row_key",
-                 *[F.col(f"top.{c}").alias(c) for c in DATA_COLUMNS if c != "row_key"],
-                 "old_value1", "existed", "written")
-        merged.write.parquet(f"{batch}/merged")
-        landed = self.spark.read.schema(merged.schema).parquet(f"{batch}/merged")
-        self._write(landed)
-        return landed.where(F.col("written") == 1).select(
-            "period", "row_key",
-            F.when(F.col("existed") == 1, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
-            "old_value1",
-            F.col("value1").alias("new_value1"),
-        )
+            F.lit(source).alias("source"), "period", "sample_month"))
+        return report.select("period", "row_key", F.col("change").alias("action"),
+                             F.col("before").alias("old_value1"), F.col("value1").alias("new_value1"))
