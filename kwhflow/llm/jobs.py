@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kwhflow.llm import (chat, decontamination, languages, licenses, personal_data, pieces, repetition, secret_scan,
-                         simhash, token_files)
+from kwhflow.llm import (chat, decontamination, languages, licenses, minhash, periods, personal_data, pieces,
+                         repetition, secret_scan, simhash, spelling, token_files)
 from kwhflow.session import run_folder, shared_root
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 END_ID = 2
+SIMILAR_PERCENT = 85
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -86,3 +87,31 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The fingerprint of every document and the group of near-duplicates that it belongs to."""
     shared_root(spark)
     return simhash.near_duplicates(table(spark, base, "documents"), SHINGLE_WORDS, MAX_BITS)
+
+
+def similar(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that share most of their word shingles, and the one of each group to keep."""
+    shared_root(spark)
+    found = minhash.similar_documents(table(spark, base, "documents"), SHINGLE_WORDS, SIMILAR_PERCENT)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeats(documents: DataFrame) -> DataFrame:
+    """Back-to-back repetition in every document: the longest run, and digests of all runs and of the text without them."""
+    top = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("shorter")))).alias("top")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    found = periods.periodic_runs(documents).select("doc_id", F.size("runs").cast("long").alias("n_runs"), top,
+                                                    F.sha2(text, 256).alias("runs_sha256"),
+                                                    F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select(
+        "doc_id", "n_runs", (-F.col("top.before")).alias("start"), "top.length", (-F.col("top.shorter")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.shorter")).alias("exponent_milli"), "runs_sha256",
+        "collapsed_sha256")
+
+
+def variants(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The vocabulary of all documents with the usual form of every spelling variant."""
+    shared_root(spark)
+    return spelling.spelling_variants(documents)
