@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from kwhflow.llm.components import connected_components
 from kwhflow.llm.frames import documents_of, map_batches
-from kwhflow.llm.simhash import shingles
+from kwhflow.llm.simhash import Forest, shingles
 from kwhflow.session import run_folder
 
 SEED = 42
@@ -98,7 +98,8 @@ def _one_error(place: np.ndarray, content: np.ndarray, sketch: np.ndarray, allow
     """Links that join all rows with equal places, and all places that differ in one bit of the lower half.
 
     Chance brings together single rows at most, so those must agree in their sketches as well. For
-    places with many rows one link says enough.
+    places with many rows one link says enough. Every set is linked to the smallest of its group only, which
+    is mostly the same one wherever the group is met.
     """
     first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
     places, size = place[first], np.diff(np.append(first, len(place)))
@@ -116,9 +117,11 @@ def _one_error(place: np.ndarray, content: np.ndarray, sketch: np.ndarray, allow
         offset = np.arange(len(which)) - np.repeat(np.cumsum(pairs) - pairs, pairs)
         both = np.stack([first[a[which]] + offset // size[b[which]], first[b[which]] + offset % size[b[which]]])
         sides.append(both[:, np.bitwise_count(sketch[both[0]] ^ sketch[both[1]]) <= allowed])
-    links = np.sort(content[np.concatenate(sides, axis=1)], axis=0)
-    links = np.unique(links[:, links[0] != links[1]], axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(side) for side in links], ["a", "b"])
+    known, ends = np.unique(content[np.concatenate(sides, axis=1)], return_inverse=True)
+    forest = Forest(len(known))
+    forest.union(*ends.reshape(2, -1))
+    linked = forest.label != np.arange(len(known))
+    return pa.RecordBatch.from_arrays([pa.array(known[linked]), pa.array(known[forest.label[linked]])], ["a", "b"])
 
 
 def candidates(contents: DataFrame, chunks: int, percent: int) -> DataFrame:
