@@ -87,14 +87,18 @@ def station_lookup(sums: DataFrame, id_map: DataFrame) -> DataFrame:
     return sums.join(id_map.select("account_id", "station_id"), "account_id", "left")
 
 
-def power_handler(readings: DataFrame, id_map: DataFrame) -> DataFrame:
-    mapped = station_lookup(power_sum(readings), id_map)
-    return mapped.select(
+def mapped_rows(sums: DataFrame) -> DataFrame:
+    """Power sums with their stations as normalised rows."""
+    return sums.select(
         "request_id", "received_at", "seq", F.lit("power").alias("measure"), "period",
         F.col("station_id").alias("id"), "tag", "sample_time", "value",
     )
 
 
+def power_handler(readings: DataFrame, id_map: DataFrame) -> DataFrame:
+    return mapped_rows(station_lookup(power_sum(readings), id_map))
+
+
 def passthrough(measure: str) -> Handler:
     """Handler that copies each reading, a missing value becoming 0."""
 

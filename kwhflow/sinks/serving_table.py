@@ -54,10 +54,14 @@ class ServingTable(KeyedTable):
         ('insert' or 'update'), the value stored before and the value after.
         An empty batch changes nothing and gives an empty report.
         """
-        report = super().upsert(candidates.select(
+        return self.merge(candidates, source).select(
+            "period", "row_key", F.col("change").alias("action"),
+            F.col("before").alias("old_value1"), F.col("value1").alias("new_value1"))
+
+    def merge(self, candidates: DataFrame, source: str) -> DataFrame:
+        """Like :meth:`upsert`; the report has all columns, so it tells which write each key ended with."""
+        return super().upsert(candidates.select(
             "row_key", "measure_point_id", "sample_time", "measure_tag",
             F.col("value1").cast("decimal(28,6)").alias("value1"), "unit",
             F.lit(None).cast("timestamp").alias("loaded_at"), "version",
             F.lit(source).alias("source"), "period", "sample_month"))
-        return report.select("period", "row_key", F.col("change").alias("action"),
-                             F.col("before").alias("old_value1"), F.col("value1").alias("new_value1"))

@@ -116,6 +116,14 @@ def resolve_first_wins(docs: DataFrame) -> DataFrame:
     )
 
 
+def latest_accounts(docs: DataFrame) -> DataFrame:
+    """(account_id, station_id) of the accounts that only the last valid document brought in."""
+    valid = check_documents(docs).where("valid").select("doc_id")
+    order = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "load_order").join(valid, "doc_id")
+    last = order.agg(F.max(F.struct("load_order", "doc_id")).alias("last")).select(F.col("last.doc_id").alias("doc_id"))
+    return resolve_first_wins(docs).join(last, "doc_id", "left_semi").select("account_id", "station_id")
+
+
 def id_map(docs: DataFrame) -> DataFrame:
     """The account-to-station table used by the intake."""
     return resolve_first_wins(docs).select("account_id", "station_id")
