@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kwhflow import tables
 from kwhflow.plans.context import Intake
-from kwhflow.session import run_folder
+from kwhflow.session import prepare, run_folder
 from kwhflow.sources import workbooks as wb
+from kwhflow.sources.workbook_files import PARTS, cells_of, unzip_workbooks
 
 
 def _assess(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -68,3 +70,13 @@ def xlsx_scan(spark: SparkSession, base: str) -> DataFrame:
 def xls_scan(spark: SparkSession, base: str) -> DataFrame:
     """Readings of accepted .xls uploads; date cells written as text."""
     return _scan(spark, base, "xls")
+
+
+def xlsx_file_scan(spark: SparkSession, base: str) -> DataFrame:
+    """The cells of all uploaded .xlsx files; unreadable files are kept in ``unreadable`` with a reason."""
+    prepare(spark)
+    folder = run_folder(spark, "xlsx_file_scan")
+    unzip_workbooks(tables.read(spark, base, "workbook_files")).write.partitionBy("part").parquet(f"{folder}/parts")
+    parts = spark.read.schema(PARTS).parquet(f"{folder}/parts")
+    parts.where("part = 'error'").select("file_id", F.col("text").alias("reason")).write.parquet(f"{folder}/unreadable")
+    return cells_of(parts)

@@ -21,6 +21,7 @@ TABLES = (
     "quarter_hour_loads",
     "cumulative_loads",
     "serving_rows",
+    "workbook_files",
 )
 
 
