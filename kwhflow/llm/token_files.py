@@ -38,7 +38,8 @@ FOOTER = struct.Struct("<IB")  # frames and flags, before the closing magic numb
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
 FILE_BYTES = 64 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+CACHED_BYTES = 64  # longer words hardly ever recur
 WORD_END = "</w>"
 TEXTS = 500  # that are encoded together
 NO_ID = -(2**63)  # stands for a null doc_id
@@ -130,12 +131,17 @@ class WordEncoder:
         parts = {word: self._parts(word) for word in new}
         self._learn(set(chain.from_iterable(parts.values())).difference(known))
         known.update((word, b"".join(map(known.__getitem__, some))) for word, some in parts.items() if len(some) > 1)
-        return [b"".join(map(known.__getitem__, some)) for some in words]
+        encoded = [b"".join(map(known.__getitem__, some)) for some in words]
+        for word in [word for word in new if len(word) > CACHED_BYTES]:
+            for part in {word, *parts[word]}:
+                known.pop(part, None)
+        return encoded
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words. Those of letters only are encoded as one text, as each has one closing id."""
         letters = [word for word in words if word.decode().isalpha()]
-        ids = np.array(self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False).ids, "<u4")
+        joined = self.tokenizer.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)
+        ids = np.array(joined[0].ids, "<u4")
         ends = 4 * (np.flatnonzero(self.closes[ids]) + 1)
         if len(ends) == len(letters):
             packed, start = ids.tobytes(), 0
@@ -148,7 +154,7 @@ class WordEncoder:
     @staticmethod
     def _lower(text: bytes) -> bytes:
         """The tokenizer ignores case, except in special tokens and where a combining mark follows."""
-        return text if b"<|" in text or b"\xcc" in text else text.lower()
+        return text if b"<|" in text or b"\xcc" in text or b"\xcd" in text else text.lower()
 
     @staticmethod
     def _parts(word: bytes) -> tuple[bytes, ...]:
