@@ -7,7 +7,6 @@ that contains most of its n-grams, after taking away the hits that its column's
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +25,6 @@ BITS_PER_GRAM = 8
 # Odd multipliers of the hash functions that address the rows.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
-_LETTER = re.compile(r"[^\W\d_]")
 _ONLY_LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
@@ -73,7 +71,7 @@ class LanguageFilter:
 
     def identify(self, text: bytes) -> tuple[str, float]:
         """(language, share of the n-grams that it contains); ties go to the first name."""
-        if not self.languages or not _LETTER.search(text.decode()):
+        if not self.languages or not any(map(str.isalpha, text.decode())):
             return UNDETERMINED, 0.0
         total, hits = 0, np.zeros(len(self.languages))
         kind, bits = self.masks.dtype.type, 8 * self.masks.itemsize

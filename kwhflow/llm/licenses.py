@@ -84,10 +84,11 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
     """(word, label) of every place where a naming phrase begins."""
     text, found = b" %s " % b" ".join(words), []
     for phrase, (_, label) in _PHRASES.items():
-        at = text.find(phrase)
+        word, last, at = 0, 0, text.find(phrase)
         while at >= 0:
-            found.append((text.count(b" ", 0, at), label))
-            at = text.find(phrase, at + 1)
+            word += text.count(b" ", last, at)
+            found.append((word, label))
+            last, at = at, text.find(phrase, at + 1)
     return found
 
 

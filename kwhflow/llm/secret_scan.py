@@ -32,7 +32,8 @@ VALUE = re.compile(rb"[A-Za-z0-9+/_.=-]*[A-Za-z0-9]")
 SIZE = 1 << 14  # hashed features
 SHAPE = 6  # features of a word's own shape
 NEAR = 5  # words on each side of a secret that a training sequence has
-LEAST_CHARS = 8  # of a secret that the model adds
+# The secret within a marked word: what follows a name and its sign, without quotes and brackets around it.
+SECRET = re.compile(rb"""(?s)["'`(\[{<]*(?:[A-Za-z0-9_.-]+["']?[:=]+(?=["'`(\[{<]*[A-Za-z0-9]))?["'`(\[{<]*(.*?)["'`)\]}>,;]*$""")
 CACHED_WORDS = 400_000
 PLAIN = len(KINDS)  # the kind of a place in a text without a secret
 PLAIN_PART = 10  # of the texts without a secret, one in so many can give a training sequence
@@ -146,15 +147,14 @@ class SecretModel:
             return []
         found: list[list[int]] = []
         for label, match, before in zip(labels, WORD.finditer(text), [OUTSIDE, *labels]):
-            value = max(VALUE.finditer(match[0]), key=lambda m: m.end() - m.start(), default=None)
-            if label == OUTSIDE or value is None:
+            if label == OUTSIDE or not (value := SECRET.match(match[0]))[1]:
                 continue
-            start, end = match.start() + value.start(), match.start() + value.end()
+            start, end = match.start() + value.start(1), match.start() + value.end(1)
             if label == INSIDE and before != OUTSIDE and found:
                 found[-1][1] = end
             else:
                 found.append([start, end])
-        return [(start, end) for start, end in found if end - start >= LEAST_CHARS]
+        return [(start, end) for start, end in found]
 
 
 def training_places(text: bytes, base: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int]]:

@@ -37,12 +37,13 @@ def test_more_languages_than_one_mask_word_holds(spark):
 
 def test_odd_texts_and_empty_tables(spark):
     rows = [(1, "the cat and the dog", "en", 1), (2, None, "en", 1), (3, "12 34 !!", None, 1), (4, "", "de", 1),
-            (5, "der hund und die katze", "de", 1), (6, "Ж", None, 1), (7, "der hund " * 200_000, None, 1), (1, "the cat", None, 1)]
+            (5, "der hund und die katze", "de", 1), (6, "Ж", None, 1), (7, "der hund " * 200_000, None, 1), (1, "the cat", None, 1),
+            (8, "½ 10² Ⅷ ①", None, 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
     found = identify_languages(frame, learn_languages(frame)).collect()
     by_id = {r.doc_id: r.lang_pred for r in found}
     assert len(found) == len(rows)
-    assert [by_id[i] for i in (1, 2, 3, 4, 5, 7)] == ["en", "und", "und", "und", "de", "de"]
+    assert [by_id[i] for i in (1, 2, 3, 4, 5, 7, 8)] == ["en", "und", "und", "und", "de", "de", "und"]
     assert by_id[6] in ("de", "en")
     nothing = learn_languages(frame.limit(0))
     assert {r.lang_pred for r in identify_languages(frame, nothing).collect()} == {"und"}

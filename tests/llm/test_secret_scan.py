@@ -9,7 +9,7 @@ import re
 import numpy as np
 
 from kwhflow.llm.crf import Crf
-from kwhflow.llm.secret_scan import learn_secrets, secret_report, training_sequences
+from kwhflow.llm.secret_scan import SECRET, learn_secrets, secret_report, training_sequences
 from tests.conftest import data_dir
 
 
@@ -72,3 +72,10 @@ def test_decoding_equals_all_label_sequences():
             return scores[range(7), labels].sum() + sum(crf.moves[a, b] for a, b in zip(labels, labels[1:]))
 
         assert crf.decode(scores).tolist() == list(max(itertools.product(range(3), repeat=7), key=total))
+
+
+def test_added_secrets_are_whole_words_without_quotes():
+    # Made-up credentials.
+    found = {word: SECRET.match(word)[1] for word in (
+        b"Tr0ub4dor&3", b'"hunter2",', b"client_key:9fKq7vL2", b'{"key":"p@$$w0rd!"}', b"YWJj==", b"';")}
+    assert list(found.values()) == [b"Tr0ub4dor&3", b"hunter2", b"9fKq7vL2", b"p@$$w0rd!", b"YWJj==", b""]
