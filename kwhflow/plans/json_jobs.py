@@ -157,19 +157,26 @@ def _mapped_sums(ctx: Intake) -> DataFrame:
 
 
 def station_collision_report(spark: SparkSession, base: str) -> DataFrame:
-    """Power sums of different accounts that land on one station key in a request."""
+    """Power sums of different accounts that land on one station key in a request.
+
+    Lost values are exact; with one beyond the stored type they are added as doubles.
+    """
     rows = _mapped_sums(Intake(spark, base)).where(F.col("station_id").isNotNull())
-    exact = F.col("value").cast("decimal(38,6)")
+    exact, submitted = F.col("value").try_cast("decimal(28,6)"), F.col("value")
     grouped = rows.groupBy("request_id", "station_id", "tag", "sample_time").agg(
         F.count(F.lit(1)).cast("int").alias("accounts"),
         F.max_by("account_id", "seq").alias("winner_account"),
-        F.max_by(exact, "seq").alias("kept"),
+        F.max_by(submitted, "seq").alias("kept"),
+        F.max_by(exact, "seq").alias("kept_exact"),
         F.sum(exact).alias("total"),
+        F.sum(F.when(exact.isNull(), submitted)).alias("too_large"),
+        F.sum(submitted).alias("all"),
     ).where(F.col("accounts") >= 2)
     return grouped.select(
         "request_id", "station_id", "tag", "sample_time", "accounts", "winner_account",
-        F.col("kept").cast("double").alias("kept_value"),
-        (F.col("total") - F.col("kept")).cast("double").alias("lost_value"))
+        "kept",
+        F.when(F.col("too_large").isNull(), (F.col("total") - F.col("kept_exact")).cast("double"))
+        .otherwise(F.col("all") - F.col("kept")).alias("lost_value")).withColumnRenamed("kept", "kept_value")
 
 
 def unmapped_account_report(spark: SparkSession, base: str) -> DataFrame:

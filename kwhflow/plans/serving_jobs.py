@@ -65,15 +65,15 @@ def load_serving(ctx: Intake, job: str, normalised: DataFrame, rejects: DataFram
     return ServingLoad(table, report, folder)
 
 
-def _json_load(spark: SparkSession, base: str, job: str, target: str | None = None,
-               month: str | None = None) -> ServingLoad:
-    """Load all JSON requests, or those received in one ``month``."""
-    ctx = Intake(spark, base)
-    if month is not None:
-        ctx.requests = ctx.requests.where(_month(F.col("received_at")) == F.lit(month))
-    rejected = reasons(ctx).where(F.col("reason").isNotNull()).select(
+def _rejected(ctx: Intake) -> DataFrame:
+    return reasons(ctx).where(F.col("reason").isNotNull()).select(
         F.lit("json").alias("channel"), "request_id", "seq", "reason")
-    return load_serving(ctx, job, ctx.normalised(), rejected, target=target)
+
+
+def _json_load(spark: SparkSession, base: str, job: str, target: str | None = None) -> ServingLoad:
+    """Load all JSON requests."""
+    ctx = Intake(spark, base)
+    return load_serving(ctx, job, ctx.normalised(), _rejected(ctx), target=target)
 
 
 def _month(time: Column) -> Column:
@@ -88,14 +88,24 @@ def serving_from_requests(spark: SparkSession, base: str, target: str | None = N
 def incremental_serving_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Load the JSON requests month by month into one lasting table; one row per load.
 
-    Running it again into the same ``target`` changes no stored row.
+    All readings are normalised once and stored by the month of their request; each load then reads its
+    month only. Running it again into the same ``target`` changes no stored row.
     """
-    folder = target or run_folder(spark, "incremental_serving_load")
-    requests = Intake(spark, base).requests.where(F.col("channel") == F.lit("json"))
-    months = [r.month for r in requests.select(_month(F.col("received_at")).alias("month")).distinct().collect()]
+    ctx, inbox = Intake(spark, base), run_folder(spark, "incremental_serving_load")
+    folder = target or f"{inbox}/table"
+    months = ctx.requests.where(F.col("channel") == F.lit("json")).select(
+        "request_id", _month(F.col("received_at")).alias("load_month"))
+    ctx.normalised().withColumn("load_month", _month(F.col("received_at"))).write.partitionBy("load_month").parquet(
+        f"{inbox}/normalised")
+    _rejected(ctx).join(months, "request_id").write.partitionBy("load_month").parquet(f"{inbox}/rejects")
+
+    def of_month(kind: str, month: str) -> DataFrame:
+        return spark.read.parquet(f"{inbox}/{kind}").where(F.col("load_month") == F.lit(month)).drop("load_month")
+
     done = []
-    for month in sorted(months):
-        load = _json_load(spark, base, "incremental_serving_load", folder, month)
+    for month in sorted(r.load_month for r in months.select("load_month").distinct().collect()):
+        load = load_serving(ctx, "incremental_serving_load", of_month("normalised", month), of_month("rejects", month),
+                            target=folder)
         actions = {r.action: r["count"] for r in load.report.groupBy("action").count().collect()}
         done.append((month, actions.get("insert", 0), actions.get("update", 0), load.table.read().count()))
     return spark.createDataFrame(done, "load_month string, inserted long, updated long, table_rows long")

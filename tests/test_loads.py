@@ -72,3 +72,15 @@ def test_subscription_resumes_at_stored_offsets(spark):
     found = {r.topic: (r.partitions, r.resumed, r.start_offsets) for r in start_offsets(messages, ledger).collect()}
     assert found == {"r": (3, 2, '{"r":{"0":120,"1":-2,"10":7}}'), 's': (1, 1, '{"s":{"1":5}}'),
                      'q"': (1, 0, '{"q\\"":{"2":-2}}')}
+
+
+def test_huge_sums_that_meet_on_one_station_are_reported(spark, monkeypatch):
+    sums = spark.createDataFrame(
+        [(1, "S", "t", "x", 1, "A1", 1e33), (1, "S", "t", "x", 2, "A2", 2.0), (2, "S", "t", "x", 1, "A1", 0.1),
+         (2, "S", "t", "x", 2, "A2", 0.2), (2, "S", "t", "x", 3, "A3", 0.7), (3, "S", "t", "x", 1, "A1", 5.0)],
+        "request_id long, station_id string, tag string, sample_time string, seq int, account_id string, value double")
+    monkeypatch.setattr(json_jobs, "Intake", lambda *_: None)
+    monkeypatch.setattr(json_jobs, "_mapped_sums", lambda _: sums)
+    found = {r.request_id: (r.accounts, r.winner_account, r.kept_value, r.lost_value)
+             for r in json_jobs.station_collision_report(spark, "").collect()}
+    assert found == {1: (2, "A2", 2.0, 1e33), 2: (3, "A3", 0.7, 0.3)}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from kwhflow.sinks.keyed_table import KeyedTable
 from kwhflow.sinks.snapshots import Snapshots
 from kwhflow.sources.topic import LEDGER_SCHEMA, stream_topic
-from kwhflow.streaming.ingest import StreamLoad, run_stream
+from kwhflow.streaming.ingest import StreamLoad, consumed_filter, resume_filter, run_stream
 from tests.test_laws import final_rows, write_topic
 
 COLUMNS = "shard string, id int, batch int, value int"
@@ -142,3 +142,18 @@ def test_a_long_stream_keeps_the_number_of_files_level(spark, topic, tmp_path):
         load.apply_batch(batch, number)
         sizes.append(files_below(tmp_path / "load"))
     assert sizes[4:] == sizes[4:5] * 3
+
+
+def test_a_resumed_load_skips_what_the_ledger_has_passed(spark, tmp_path):
+    write_topic(spark, f"{tmp_path}/topic", n_files=4)
+    log = spark.read.parquet(f"{tmp_path}/topic")
+    ledger = spark.createDataFrame([("meter-readings", 0, 15, 0), ("other", 1, 99, 0)], LEDGER_SCHEMA)
+    left, passed = resume_filter(log, ledger), consumed_filter(log, ledger)
+    assert sorted((r.kafka_partition, r.kafka_offset) for r in left.collect()) == \
+        [(0, n) for n in range(15, 20)] + [(1, n) for n in range(20)]
+    assert sorted((r.kafka_partition, r.kafka_offset) for r in passed.collect()) == [(0, n) for n in range(15)]
+    for frame in (left, passed):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+        assert "kafka_offset" in pushed.split("PushedFilters")[1]
+    assert consumed_filter(log, ledger.limit(0)).isEmpty() and resume_filter(log, ledger.limit(0)).count() == 40
