@@ -9,6 +9,7 @@ output lives in a fresh run folder under the shared checkpoint folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ class ServingLoad:
     table: ServingTable
     report: DataFrame
     folder: str
+    before: int  # the snapshot that the load began from
 
     def final(self, flag: str, source: str) -> DataFrame:
         """The whole table, one row per (period, row_key), in contract columns."""
@@ -57,12 +59,13 @@ def load_serving(ctx: Intake, job: str, normalised: DataFrame, rejects: DataFram
     table = ServingTable(ctx.spark, f"{folder}/serving", f"{folder}/landing")
     if not table.exists():
         table.create(ctx.table("serving_rows"))
+    before = table.snapshots.at().number
     report = table.upsert(srv.serving_candidates(normalised), source=source)
     load = f"{folder}/loads/{uuid.uuid4().hex[:12]}"
     report.write.parquet(f"{load}/upsert_report")
     if rejects is not None:
         rejects.write.parquet(f"{load}/rejects")
-    return ServingLoad(table, report, folder)
+    return ServingLoad(table, report, folder, before)
 
 
 def _rejected(ctx: Intake) -> DataFrame:
@@ -85,13 +88,13 @@ def serving_from_requests(spark: SparkSession, base: str, target: str | None = N
     return _json_load(spark, base, "serving_from_requests", target).final("from_requests", "requests")
 
 
-def incremental_serving_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Load the JSON requests month by month into one lasting table; one row per load.
+def _monthly_loads(spark: SparkSession, base: str, job: str, target: str | None) -> Iterator[tuple[str, ServingLoad]]:
+    """Load the JSON requests of each month in turn; gives the month and its load.
 
     All readings are normalised once and stored by the month of their request; each load then reads its
-    month only. Running it again into the same ``target`` changes no stored row.
+    month only.
     """
-    ctx, inbox = Intake(spark, base), run_folder(spark, "incremental_serving_load")
+    ctx, inbox = Intake(spark, base), run_folder(spark, job)
     folder = target or f"{inbox}/table"
     months = ctx.requests.where(F.col("channel") == F.lit("json")).select(
         "request_id", _month(F.col("received_at")).alias("load_month"))
@@ -102,15 +105,39 @@ def incremental_serving_load(spark: SparkSession, base: str, target: str | None
     def of_month(kind: str, month: str) -> DataFrame:
         return spark.read.parquet(f"{inbox}/{kind}").where(F.col("load_month") == F.lit(month)).drop("load_month")
 
-    done = []
     for month in sorted(r.load_month for r in months.select("load_month").distinct().collect()):
-        load = load_serving(ctx, "incremental_serving_load", of_month("normalised", month), of_month("rejects", month),
-                            target=folder)
+        yield month, load_serving(ctx, job, of_month("normalised", month), of_month("rejects", month), target=folder)
+
+
+def incremental_serving_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load the JSON requests month by month into one lasting table; one row per load.
+
+    Running it again into the same ``target`` changes no stored row.
+    """
+    done = []
+    for month, load in _monthly_loads(spark, base, "incremental_serving_load", target):
         actions = {r.action: r["count"] for r in load.report.groupBy("action").count().collect()}
         done.append((month, actions.get("insert", 0), actions.get("update", 0), load.table.read().count()))
     return spark.createDataFrame(done, "load_month string, inserted long, updated long, table_rows long")
 
 
+def load_rollback(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load month by month into the new folder ``target``, then take the last load back; one row per key it had written.
+
+    The table returns to its snapshot from before that load in one step. Started again after a stop, the
+    job begins in another folder, so nothing half done is left in use.
+    """
+    last = None
+    for _, last in _monthly_loads(spark, base, "load_rollback", target):
+        pass
+    if last is None:
+        return spark.createDataFrame([], "period string, row_key string, action string, removed_value1 double, restored_value1 double")
+    last.table.restore(last.before)
+    return last.report.select(
+        "period", "row_key", F.when(F.col("action") == "insert", "delete").otherwise("restore").alias("action"),
+        F.col("new_value1").cast("double").alias("removed_value1"), F.col("old_value1").cast("double").alias("restored_value1"))
+
+
 def missing_day_report(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days without a reading between days that have one, per station and tag."""
     stored = _json_load(spark, base, "missing_day_report").table.read_period("day")

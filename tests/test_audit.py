@@ -66,3 +66,17 @@ def test_backfilled_rows_turn_the_old_table_into_the_new_one(spark, sf0001, tmp_
     assert report.where("action = 'update'").join(before, ["period", "row_key"]).where("value1 <=> old_value1").count() \
         == report.where("action = 'update'").count()
     assert report.count() == report.select("period", "row_key").distinct().count() > 0
+
+
+def test_a_rollback_takes_back_what_the_last_month_wrote(spark, sf0001, tmp_path):
+    target = str(tmp_path / "table")
+    report = serving_jobs.load_rollback(spark, sf0001, target).cache()
+    table = serving_jobs.ServingTable(spark, f"{target}/serving", f"{target}/landing")
+    left = table.read().select("period", "row_key", F.col("value1").cast("double"))
+    full = serving_jobs.serving_from_requests(spark, sf0001).select(KEYS)
+    keys = ["period", "row_key"]
+    assert rows(full.join(report, keys, "left_anti")) == rows(left.join(report, keys, "left_anti"))
+    assert rows(full.join(report, keys, "left_semi")) == rows(report.select(*keys, "removed_value1"))
+    assert rows(left.join(report, keys, "left_semi")) == rows(
+        report.where("action = 'restore'").select(*keys, "restored_value1"))
+    assert {r.action for r in report.select("action").distinct().collect()} == {"delete", "restore"}
