@@ -58,5 +58,22 @@ def sharded_rows(loads: DataFrame, directory: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason).drop("known")
 
 
+def placed_strays(strays: DataFrame, directory: DataFrame) -> DataFrame:
+    """Rows of unknown shards with the shard that lists their station, or the reason why they have none.
+
+    ``sent_index`` is the shard that a row came with; ``table_index`` becomes the one it belongs to. Only
+    complete rows whose station stands in exactly one shard get one.
+    """
+    listed = directory.where(F.col("table_index").isNotNull()).select(
+        F.explode("stations").alias("measurepointid"), "table_index")
+    homes = listed.groupBy("measurepointid").agg(
+        F.min("table_index").alias("home"), (F.min("table_index") < F.max("table_index")).alias("several"))
+    reason = F.coalesce(first_missing(QUARTER_FIELDS), F.when(F.col("home").isNull(), F.lit("station_in_no_shard"))
+                        .when(F.col("several"), F.lit("station_in_several_shards")))
+    return (strays.join(homes, "measurepointid", "left").withColumn("reason", reason)
+            .withColumn("sent_index", F.col("table_index"))
+            .withColumn("table_index", F.when(F.col("reason").isNull(), F.col("home"))).drop("home", "several"))
+
+
 def formatted_sample_time(rows: DataFrame) -> Column:
     return format_sample_time(F.col("sampletime"))

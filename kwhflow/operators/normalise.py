@@ -50,24 +50,34 @@ def power_usable(readings: DataFrame) -> Column:
             & (value.isNull() | is_finite(value)))
 
 
-def power_sum(readings: DataFrame) -> DataFrame:
+def total(value: Column) -> Column:
+    """The sum of values, each rounded to 6 decimals and a missing one counting 0.
+
+    Values beyond the stored type have no decimals that rounding could change; they are added as doubles.
+    """
+    submitted = F.coalesce(value, F.lit(0.0))
+    exact = to_stored(submitted)
+    return (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
+            + F.coalesce(F.sum(F.when(exact.isNull(), submitted)), F.lit(0.0)))
+
+
+def power_sum(readings: DataFrame, also: Mapping[str, Column] | None = None) -> DataFrame:
     """Sum power readings per (request, account, sample-time text).
 
     Columns: request_id, received_at, period, seq (lowest in the group),
     account_id, sample_time, tag (of that lowest seq), value (double),
-    readings (rows in the group).  The aggregate is partial, so a very hot
-    group is combined map-side before it is shuffled.
+    readings (rows in the group), and the aggregates ``also`` by their names.
+    The aggregate is partial, so a very hot group is combined map-side before
+    it is shuffled.
     """
+    also = also or {}
     usable = readings.where(power_usable(readings))
-    submitted = F.coalesce(F.col("value"), F.lit(0.0))
-    exact = to_stored(submitted)
-    too_large = F.when(exact.isNull(), submitted)  # has no decimals that rounding could change
     grouped = usable.groupBy("request_id", "received_at", "period", "meter_id", "sample_time").agg(
         F.min("seq").alias("seq"),
         F.min_by("tag", "seq").alias("tag"),
-        (F.coalesce(F.sum(exact).cast("double"), F.lit(0.0))
-         + F.coalesce(F.sum(too_large), F.lit(0.0))).alias("value"),
+        total(F.col("value")).alias("value"),
         F.count(F.lit(1)).alias("readings"),
+        *(column.alias(name) for name, column in also.items()),
     )
     return grouped.select(
         "request_id", "received_at", "period",
@@ -75,7 +85,7 @@ def power_sum(readings: DataFrame) -> DataFrame:
         F.col("meter_id").alias("account_id"),
         "sample_time", "tag",
         F.col("value").cast("double").alias("value"),
-        "readings",
+        "readings", *(f"`{name}`" for name in also),
     )
 
 

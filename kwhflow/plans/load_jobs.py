@@ -30,21 +30,45 @@ def shard_coverage(spark: SparkSession, base: str) -> DataFrame:
                              _read(spark, base, "shard_directory"))
 
 
-def sharded_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Complete rows of listed shards into one partition per shard; latest row wins."""
-    folder = run_folder(spark, "sharded_upsert")
+def _sharded_load(spark: SparkSession, base: str, folder: str) -> KeyedTable:
+    """Load complete rows of listed shards; the others are kept in ``rejects`` with their reason."""
     marked = ld.sharded_rows(_read(spark, base, "quarter_hour_loads"),
                              _read(spark, base, "shard_directory"))
     marked.where(F.col("reason").isNotNull()).write.parquet(f"{folder}/rejects")
-    kept = marked.where(F.col("reason").isNull()).select("table_index", "t_row", *ROW_COLUMNS)
+    kept = marked.where(F.col("reason").isNull()).select(
+        "table_index", "t_row", *ROW_COLUMNS, F.col("table_index").alias("sent_index"))
     table = KeyedTable(spark, f"{folder}/quarter_hour", f"{folder}/landing",
                        keys=["table_index", "t_row"], order=["batch_id", "line_no"],
-                       partitions=["table_index"])
+                       partitions=["table_index"], report="value1")
     table.upsert(kept)
+    return table
+
+
+def sharded_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Complete rows of listed shards into one partition per shard; latest row wins."""
+    table = _sharded_load(spark, base, run_folder(spark, "sharded_upsert"))
     return table.read().select("table_index", "t_row", "measurepointid", "sampletime", "measuretag",
                          F.col("value1").cast("double").alias("value1"), "unit")
 
 
+def shard_repair(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Load rows that came without a known shard into the one that lists their station; one row per key that this changed.
+
+    The sharded table is loaded into the new folder ``target`` first. Rows that still have no shard are
+    kept in ``unplaced`` there, with their reason.
+    """
+    folder = target or run_folder(spark, "shard_repair")
+    table = _sharded_load(spark, base, folder)
+    strays = spark.read.parquet(f"{folder}/rejects").where(F.col("reason") == F.lit("unknown_shard"))
+    placed = ld.placed_strays(strays, _read(spark, base, "shard_directory"))
+    placed.where(F.col("reason").isNotNull()).drop("table_index").write.parquet(f"{folder}/unplaced")
+    report = table.upsert(placed.where(F.col("reason").isNull()))
+    # A key whose stored row is newer is in the report too, with that row, which came with its own shard.
+    return report.where(~F.col("sent_index").eqNullSafe(F.col("table_index"))).select(
+        "table_index", "t_row", "sent_index", F.col("change").alias("action"),
+        F.col("before").cast("double").alias("old_value1"), F.col("value1").cast("double").alias("new_value1"))
+
+
 def bulk_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Keyed rows into one table without a null filter; latest row per key wins."""
     folder = run_folder(spark, "bulk_upsert")

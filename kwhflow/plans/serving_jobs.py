@@ -73,7 +73,7 @@ def _rejected(ctx: Intake) -> DataFrame:
         F.lit("json").alias("channel"), "request_id", "seq", "reason")
 
 
-def _json_load(spark: SparkSession, base: str, job: str, target: str | None = None) -> ServingLoad:
+def json_load(spark: SparkSession, base: str, job: str, target: str | None = None) -> ServingLoad:
     """Load all JSON requests."""
     ctx = Intake(spark, base)
     return load_serving(ctx, job, ctx.normalised(), _rejected(ctx), target=target)
@@ -85,7 +85,7 @@ def _month(time: Column) -> Column:
 
 def serving_from_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """All JSON requests merged into the day and month tables of ``target``, by default new ones."""
-    return _json_load(spark, base, "serving_from_requests", target).final("from_requests", "requests")
+    return json_load(spark, base, "serving_from_requests", target).final("from_requests", "requests")
 
 
 def _monthly_loads(spark: SparkSession, base: str, job: str, target: str | None) -> Iterator[tuple[str, ServingLoad]]:
@@ -140,7 +140,7 @@ def load_rollback(spark: SparkSession, base: str, target: str | None = None) ->
 
 def missing_day_report(spark: SparkSession, base: str) -> DataFrame:
     """Runs of days without a reading between days that have one, per station and tag."""
-    stored = _json_load(spark, base, "missing_day_report").table.read_period("day")
+    stored = json_load(spark, base, "missing_day_report").table.read_period("day")
     days = stored.select("measure_point_id", "measure_tag",
                          F.to_date(parse_sample_time(F.col("sample_time"))).alias("day")).where("day is not null").distinct()
     before = F.lag("day").over(Window.partitionBy("measure_point_id", "measure_tag").orderBy("day"))
@@ -151,7 +151,7 @@ def missing_day_report(spark: SparkSession, base: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
     """What the JSON load's upsert did to each written key."""
-    load = _json_load(spark, base, "keyed_upsert")
+    load = json_load(spark, base, "keyed_upsert")
     return load.report.select(
         "period", "row_key", "action",
         F.col("old_value1").cast("double").alias("old_value1"),
@@ -160,14 +160,14 @@ def keyed_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 def period_fanout(spark: SparkSession, base: str) -> DataFrame:
     """Written rows per period table and sample-month partition."""
-    load = _json_load(spark, base, "period_fanout")
+    load = json_load(spark, base, "period_fanout")
     return load.written().groupBy("period", "sample_month").agg(
         F.count(F.lit(1)).alias("rows"))
 
 
 def latest_reading_per_point(spark: SparkSession, base: str) -> DataFrame:
     """Newest stored reading of each station and tag per period."""
-    table = _json_load(spark, base, "latest_reading_per_point").final("from_requests", "requests")
+    table = json_load(spark, base, "latest_reading_per_point").final("from_requests", "requests")
     newest = F.min(F.struct(reverse_of_key(F.col("row_key")).alias("reverse"),
                             "row_key", "sample_time", "value1"))
     return table.groupBy("period", "measure_point_id", "measure_tag").agg(

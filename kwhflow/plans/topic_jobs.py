@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from kwhflow import tables
 from kwhflow.functions.times import parse_sample_time
 from kwhflow.operators import offsets as off
+from kwhflow.operators.serving import last_write_wins
 from kwhflow.session import prepare, run_folder
 from kwhflow.sources import topic as tp
-from kwhflow.streaming.ingest import (StreamLoad, decode_messages, resume_filter, route_decoded,
+from kwhflow.streaming.ingest import (StreamLoad, consumed_filter, decode_messages, resume_filter, route_decoded,
                                       run_stream)
 
 
@@ -197,3 +198,36 @@ def serving_rebuild_from_topic(spark: SparkSession, base: str, target: str | Non
     spark.createDataFrame([(load.folder,)], "current STRING").write.mode("append").parquet(
         f"{root}/_current")
     return current_tables(spark, root).final().drop("from_stream")
+
+
+def current_log(spark: SparkSession, target: str) -> str:
+    """The folder of the newest complete log below ``target``, for :func:`~kwhflow.sources.topic.read_topic` and streams."""
+    return spark.read.parquet(f"{target}/_current").agg(F.max("current")).first()[0]
+
+
+def topic_compaction(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Shrink the reading topic to what is unread and what still holds the last write of a stored row.
+
+    The new log keeps each message at its offset, and other topics whole. It is added to the ``_current``
+    list of ``target`` once it is complete; until then readers stay with the log before. Nothing is removed
+    from that one, so whoever owns it can drop it when no reader is left.
+    """
+    prepare(spark)
+    root = target or run_folder(spark, "topic_compaction")
+    folder = f"{root}/v-{int(time.time() * 1000)}"
+    log, ledger = tp.read_topic(spark, _log_path(base), topic=None), tables.read(spark, base, "offset_ledger")
+    reading = F.col("topic") == F.lit(tp.READING_TOPIC)
+    messages = log.where(reading)
+    # Decoded once and stored, so that routing reads plain columns; payloads stay out of the search for the winners.
+    decode_messages(messages).write.parquet(f"{folder}/decoded")
+    routed = route_decoded(spark.read.parquet(f"{folder}/decoded")).where(F.col("reason").isNull())
+    winners = last_write_wins(routed).select(
+        F.col("version.a").cast("int").alias("kafka_partition"), F.col("version.b").alias("kafka_offset"))
+    latest = consumed_filter(messages, ledger).join(winners, ["kafka_partition", "kafka_offset"], "left_semi")
+    kept = (latest.withColumn("reason", F.lit("latest"))
+            .unionByName(resume_filter(messages, ledger).withColumn("reason", F.lit("unread")))
+            .unionByName(log.where(~F.coalesce(reading, F.lit(False))).withColumn("reason", F.lit(None).cast("string"))))
+    # In offset order, so that a resumed load can skip what it has passed.
+    kept.sortWithinPartitions("topic", "kafka_partition", "kafka_offset").write.parquet(f"{folder}/log")
+    spark.createDataFrame([(f"{folder}/log",)], "current STRING").write.mode("append").parquet(f"{root}/_current")
+    return spark.read.parquet(current_log(spark, root)).where(reading).select("kafka_partition", "kafka_offset", "reason")
