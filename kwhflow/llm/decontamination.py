@@ -25,6 +25,7 @@ from kwhflow.llm.frames import documents_of, keep_texts, map_batches
 from kwhflow.llm.words import plain_words
 
 BLOCKS = 8  # of 8 bits each
+NEAR_WORDS = 4096
 ITEM_BYTES = 32 << 20  # text of the items that are held and compared at once
 SCHEMA = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -136,7 +137,8 @@ class ItemIndex:
         starts = np.flatnonzero(np.cumsum(covers[:-1]))
         group, index = self.groups[length]
         best: dict[int, tuple[float, int]] = {}
-        for some in np.array_split(starts, len(starts) // 4096 + 1):
+        # Windows that begin near one another are compared together, so memory does not grow with the text between hits.
+        for some in np.split(starts, np.flatnonzero(np.diff(starts // NEAR_WORDS)) + 1):
             for window, item in zip(*index.search(window_fingerprints(shingles, some, width))):
                 counts, start = group[item][1], int(some[window])
                 inside = Counter(shingles[start:start + width].tolist())

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kwhflow.llm.arrays import let, running_totals
+from kwhflow.llm.arrays import Pieces, let, running_totals
 
 CONTEXT_CHARS = 40
 SPAN = "struct<start:long,rank:int,end:long,kind:string,score:double>"
@@ -166,29 +166,26 @@ def personal_data(documents: DataFrame) -> DataFrame:
 def redact(documents: DataFrame, least_score: float = 0.0) -> DataFrame:
     """The documents with each span of personal data replaced by its kind, such as `<email>`.
 
-    Where spans overlap, they are replaced together, by the kind of the first.
+    Where spans overlap, they are replaced together, by the kind of the first. Null and empty texts stay as they
+    are, repeated rows stay repeated, and the time grows with the length of a text, however many spans it has.
     """
     column = reduce(lambda name, taken: name + "_" if name in taken else name, [documents.columns] * 99, "found")
 
-    def replaced(spans: Column) -> Column:
-        start = F.array().cast(f"array<{SPAN}>")
+    def replaced(spans: Column, ends: Column, text: Pieces) -> Column:
+        """`ends` has the furthest end of the first span, the first two, and so on."""
+        after = F.transform(spans, lambda s, i: F.struct(
+            F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("end"), s["start"].alias("start"), s["kind"].alias("kind")))
+        apart = F.filter(after, lambda s: s["start"] >= s["end"])
+        return F.concat(
+            F.array_join(F.transform(apart, lambda s: F.concat(
+                text.between(s["end"], s["start"]), F.lit("<"), s["kind"], F.lit(">"))), ""),
+            text.between(F.element_at(ends, -1), F.length("text").cast("long")))
 
-        def merge(done: Column, span: Column) -> Column:
-            return let(F.try_element_at(done, F.lit(-1)), lambda last: F.when(
-                last.isNull() | (span["start"] >= last["end"]), F.array_append(done, span)).otherwise(F.array_append(
-                    F.slice(done, 1, F.size(done) - 1), last.withField("end", F.greatest(last["end"], span["end"])))))
-
-        def pieces(merged: Column) -> Column:
-            return F.transform(merged, lambda s, i: let(
-                F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0), lambda before: F.concat(
-                    F.substring("text", (before + 1).cast("int"), (s["start"] - before).cast("int")),
-                    F.lit("<"), s["kind"], F.lit(">"))))
-
-        return let(F.aggregate(spans, start, merge), lambda merged: F.concat(
-            F.array_join(pieces(merged), ""),
-            F.substring("text", (F.element_at(merged, -1)["end"] + 1).cast("int"), F.length("text"))))
+    def redacted(spans: Column) -> Column:
+        return let(running_totals(F.transform(spans, lambda s: s["end"]), F.greatest), lambda ends: let(
+            Pieces.cut(F.col("text")), lambda blocks: replaced(spans, ends, Pieces(blocks))))
 
     chosen = F.filter(column, lambda s: s["score"] >= least_score)
     return (with_spans(documents, column).withColumn(column, chosen)
-            .withColumn("text", F.when(F.size(column) > 0, replaced(F.col(column))).otherwise(F.col("text")))
+            .withColumn("text", F.when(F.size(column) > 0, redacted(F.col(column))).otherwise(F.col("text")))
             .drop(column))

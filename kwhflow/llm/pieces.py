@@ -30,6 +30,7 @@ from kwhflow.llm.frames import documents_of
 
 SPACE = "▁"  # stands for a space in pieces
 CACHED_WORDS = 500_000
+CACHED_BYTES = 64  # longer words and runs hardly ever recur
 BLOCK = 256  # characters that the search takes in at once
 CACHED_PIECES = 100_000
 UNKNOWN_PENALTY = 10.0  # how far below the lowest score an unknown character lies
@@ -205,7 +206,7 @@ class PieceModel:
             if (ids := known.get(run)) is None:
                 blocks = (run[i:i + BLOCK] for i in range(0, len(run), BLOCK))
                 ids = np.array([i for piece in self.segments(blocks) for i in self.piece_ids(piece)], "<i4").tobytes()
-                if len(run) < min(BLOCK, len(text)):  # a run that is the whole text is the caller's to remember
+                if len(run) < min(CACHED_BYTES, len(text)):  # a run that is the whole text is the caller's to remember
                     known[run] = ids
             packed.append(ids)
         make_room(known, CACHED_WORDS, 0)
@@ -224,7 +225,11 @@ class PieceModel:
             new = set(words).difference(known)
         for word in new:
             known[word] = self._packed(SPACE + word.decode())
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")
+        ids = np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4")
+        for word in new:
+            if len(word) > CACHED_BYTES:
+                del known[word]
+        return ids
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The UTF-8 text of the ids."""

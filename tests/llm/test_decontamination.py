@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
-from kwhflow.llm.decontamination import HammingIndex, contaminated, without_contaminated
+from kwhflow.llm.decontamination import HammingIndex, ItemIndex, MatchRules, contaminated, without_contaminated
 from kwhflow.llm.words import plain_words
 
 
@@ -66,3 +67,14 @@ def test_index_finds_everything_within_the_radius():
     found = set(zip(*(a.tolist() for a in HammingIndex(items, 15).search(windows))))
     assert found == {(w, i) for w in range(2000) for i in range(40)
                      if (int(windows[w]) ^ int(items[i])).bit_count() <= 15}
+
+
+def test_memory_does_not_grow_with_the_text_between_hits():
+    item = " ".join(f"w{i}" for i in range(30))
+    index = ItemIndex([(1, item)], MatchRules())
+    text = f"{item} {'other words ' * 500_000}{item}".encode()
+    tracemalloc.start()
+    assert [match[0] for match in index.matches(text)] == [1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(text)

@@ -3,6 +3,9 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from kwhflow.llm.personal_data import personal_data, redact
 
@@ -76,3 +79,27 @@ def test_accounts_context_and_redaction(spark):
     assert found[3].scores == [0.8]
     assert {r.doc_id: r.text for r in redact(frame).collect()} == {
         1: "Pay to <iban> now", 2: texts[2], 3: "call <phone>!", 4: "née <email>, <email>.", 5: "plain", 6: None}
+
+
+def test_overlaps_and_places_in_long_texts_are_redacted(spark):
+    # The addresses and numbers are made up for this test.
+    filler = "é😀\n" * 700
+    texts = {1: f"{filler}a@b.org{filler}", 2: filler[:512] + "a@b.org" + filler[:505] + "c@d.org", 3: "a@b.org" * 2 + filler,
+             4: "+1.22.33.44.5555 x", 5: "".join(f"user{i}@example.org;" for i in range(3000)), 6: "", 7: f"{filler[:505]}a@b.org"}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    spans = {r.doc_id: [s.split(":") for s in r.spans.split(",") if s] for r in personal_data(frame).collect()}
+    for row in redact(frame).collect():
+        expected, at = "", 0
+        for kind, start, end in spans[row.doc_id]:
+            if int(start) >= at:
+                expected += texts[row.doc_id][at:int(start)] + f"<{kind}>"
+            at = max(at, int(end))
+        assert row.text == expected + texts[row.doc_id][at:], row.doc_id
+
+
+def test_long_contact_lists_are_redacted_in_linear_time(spark):
+    frame = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(150_000)), lambda i: F.concat(
+        F.lit("user"), i, F.lit("@example.org"))), "\n").alias("text"))
+    started = time.monotonic()
+    assert redact(frame).select(F.sha2("text", 256)).first()[0] == hashlib.sha256(b"\n".join([b"<email>"] * 150_000)).hexdigest()
+    assert time.monotonic() - started < 60

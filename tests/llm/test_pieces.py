@@ -83,3 +83,12 @@ def test_documents(spark, model):
     assert all(r.ids == other.encode(texts[r.doc_id]) and r.n_ids == len(r.ids) for r in found)
     assert [r.doc_id for r in found if not r.decoded] == [92]
     assert pieces.encode_documents(frame.limit(0), model).count() == 0
+
+
+def test_long_words_are_not_kept(model):
+    own = pieces.PieceModel(model)
+    texts = ["汉字龘" * 40 + str(i) + " and more" for i in range(50)]
+    for text in texts:
+        assert own.decode(own.encode(text.encode()).tolist()) == text.encode()
+    assert max(map(len, own.known_words)) <= pieces.CACHED_BYTES
+    assert max(map(len, own.known_runs), default=0) <= pieces.CACHED_BYTES
