@@ -39,6 +39,16 @@ def test_digests_restore_every_turn(spark, tmp_path):
     assert second.text[second.loss_start:second.loss_end] == "Hi\nthere"
 
 
+def test_each_reply_is_stored_as_an_example_with_its_context(spark):
+    # A conversation made up for this test.
+    talk = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"), (1, 4, "user", "e")]
+    rows = format_conversations(spark.createDataFrame(talk, "conv_id long, turn int, role string, text string")).collect()
+    first = "### user:\na</turn>\n### assistant:\nb</turn>\n"
+    second = first + "### user:\nc</turn>\n### assistant:\nd</turn>\n"
+    assert sorted((r.example, r.text, r.text[r.loss_start:r.loss_end], r.rest) for r in rows) == [
+        (0, first, "b", None), (1, second, "d", "### user:\ne</turn>\n")]
+
+
 def test_repeated_turns_and_empty_table(spark):
     frame = spark.createDataFrame([(1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, None, "assistant", "c")],
                                   "conv_id long, turn int, role string, text string")
