@@ -20,7 +20,7 @@ and are not reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kwhflow.functions.labels import is_routed
@@ -45,21 +45,26 @@ def reading_reasons(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
              .when(F.col("sample_time").isNull(), F.lit("null_time"))
              .when(value.isNotNull() & ~is_finite(value), F.lit("bad_value"))
              .when(~is_routed(F.col("period")), F.lit("unrouted_period")))
-    staged = readings.withColumn("early", early)
-    groups = power_groups.select(
-        "request_id", F.col("account_id").alias("meter_id"), "sample_time",
-        F.col("tag").alias("group_tag"), F.col("value").alias("group_value"), "station_id", F.lit(True).alias("grouped"))
     power = F.col("measure") == F.lit("power")
-    # Only power readings that passed the early checks need their group.
-    joined = staged.join(groups, ["request_id", "meter_id", "sample_time"], "left")
-    tag = F.when(power, F.col("group_tag")).otherwise(F.col("tag"))
-    written = F.when(power, F.col("group_value")).otherwise(F.coalesce(value, F.lit(0.0)))
-    late = (F.when(parse_sample_time(F.col("sample_time")).isNull(), F.lit("bad_time"))
-            .when(power & F.col("station_id").isNull(), F.lit("unmapped"))
+    failed = power_groups.select(
+        "request_id", F.col("account_id").alias("meter_id"), "sample_time",
+        _late(F.col("tag"), F.col("value"), F.col("station_id").isNull()).alias("group_reason"),
+    ).where(F.col("group_reason").isNotNull())
+    alone = _late(F.col("tag"), F.coalesce(value, F.lit(0.0)), F.lit(False))
+    # Groups that pass give no reason, so only those that fail are joined.
+    staged = readings.select("request_id", "received_at", "seq", "measure", "meter_id", "sample_time",
+                             F.coalesce(early, F.when(~power, alone)).alias("own_reason"))
+    return staged.join(failed, ["request_id", "meter_id", "sample_time"], "left").select(
+        "request_id", "received_at", "seq", "measure",
+        F.coalesce(F.col("own_reason"), F.when(power, F.col("group_reason"))).alias("reason"))
+
+
+def _late(tag: Column, written: Column, unmapped: Column) -> Column:
+    """The first reason against a row that would be written, null if there is none."""
+    return (F.when(parse_sample_time(F.col("sample_time")).isNull(), F.lit("bad_time"))
+            .when(unmapped, F.lit("unmapped"))
             .when(unit_of(tag).isNull(), F.lit("no_unit"))
             .when(to_stored(written).isNull(), F.lit("too_large")))
-    return joined.select("request_id", "seq", "measure",
-                         F.coalesce(F.col("early"), late).alias("reason"))
 
 
 def dropped_by_normaliser(readings: DataFrame) -> DataFrame:

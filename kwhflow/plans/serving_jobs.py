@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kwhflow.functions.keys import reverse_of_key
+from kwhflow.functions.labels import POWER_FLAG
 from kwhflow.functions.times import parse_sample_time
+from kwhflow.operators import normalise as norm
 from kwhflow.operators import serving as srv
+from kwhflow.operators.rejects import reading_reasons
 from kwhflow.plans.context import Intake
 from kwhflow.plans.json_jobs import reasons
-from kwhflow.session import run_folder
+from kwhflow.session import remove_folder, run_folder
 from kwhflow.sinks.serving_table import ServingTable
 
 FINAL_COLUMNS = ("period", "row_key", "measure_point_id", "sample_time", "measure_tag",
@@ -68,15 +71,37 @@ def load_serving(ctx: Intake, job: str, normalised: DataFrame, rejects: DataFram
     return ServingLoad(table, report, folder, before)
 
 
-def _rejected(ctx: Intake) -> DataFrame:
-    return reasons(ctx).where(F.col("reason").isNotNull()).select(
-        F.lit("json").alias("channel"), "request_id", "seq", "reason")
+def settle(ctx: Intake, channel: str, readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The normalised rows of one channel's readings, and its readings that no table takes with the first reason.
+
+    Both need the readings without their copies and the mapped power sums. These are stored below ``folder``,
+    so that they are worked out once; the caller removes the folder when it is done with both results.
+    """
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{channel}/{name}")
+        return ctx.spark.read.schema(rows.schema).parquet(f"{folder}/{channel}/{name}")
+
+    measured = stored(readings.withColumn("measure", norm.measure_of(F.col("flag"))), "readings")
+    power = norm.power_sum(measured.where(F.col("measure") == F.lit("power")))
+    sums = stored(norm.station_lookup(power, ctx.id_map), "power_sums")
+    summed = norm.with_handler(POWER_FLAG, norm.MeasureHandler("power", lambda readings, id_map: norm.mapped_rows(sums)))
+    rejects = reading_reasons(measured, sums).where(F.col("reason").isNotNull()).select(
+        F.lit(channel).alias("channel"), "request_id", "received_at", "seq", "reason")
+    return norm.normalise(measured, ctx.id_map, summed), rejects
 
 
 def json_load(spark: SparkSession, base: str, job: str, target: str | None = None) -> ServingLoad:
     """Load all JSON requests."""
-    ctx = Intake(spark, base)
-    return load_serving(ctx, job, ctx.normalised(), _rejected(ctx), target=target)
+    ctx, settled = Intake(spark, base), f"{run_folder(spark, job)}/settled"
+    normalised, rejects = settle(ctx, "json", ctx.json_readings, settled)
+    load = load_serving(ctx, job, normalised, rejects.drop("received_at"), target=target)
+    remove_folder(spark, settled)
+    return load
+
+
+def _rejected(ctx: Intake) -> DataFrame:
+    return reasons(ctx).where(F.col("reason").isNotNull()).select(
+        F.lit("json").alias("channel"), "request_id", "seq", "reason")
 
 
 def _month(time: Column) -> Column:
