@@ -22,7 +22,6 @@ from kwhflow.operators import normalise as norm
 from kwhflow.operators import serving as srv
 from kwhflow.operators.rejects import reading_reasons
 from kwhflow.plans.context import Intake
-from kwhflow.plans.json_jobs import reasons
 from kwhflow.session import remove_folder, run_folder
 from kwhflow.sinks.serving_table import ServingTable
 
@@ -99,11 +98,6 @@ def json_load(spark: SparkSession, base: str, job: str, target: str | None = Non
     return load
 
 
-def _rejected(ctx: Intake) -> DataFrame:
-    return reasons(ctx).where(F.col("reason").isNotNull()).select(
-        F.lit("json").alias("channel"), "request_id", "seq", "reason")
-
-
 def _month(time: Column) -> Column:
     return F.date_format(time, "yyyy-MM")
 
@@ -121,17 +115,17 @@ def _monthly_loads(spark: SparkSession, base: str, job: str, target: str | None)
     """
     ctx, inbox = Intake(spark, base), run_folder(spark, job)
     folder = target or f"{inbox}/table"
-    months = ctx.requests.where(F.col("channel") == F.lit("json")).select(
-        "request_id", _month(F.col("received_at")).alias("load_month"))
-    ctx.normalised().withColumn("load_month", _month(F.col("received_at"))).write.partitionBy("load_month").parquet(
-        f"{inbox}/normalised")
-    _rejected(ctx).join(months, "request_id").write.partitionBy("load_month").parquet(f"{inbox}/rejects")
+    months = ctx.requests.where(F.col("channel") == F.lit("json")).select(_month(F.col("received_at")).alias("load_month"))
+    normalised, rejects = settle(ctx, "json", ctx.json_readings, f"{inbox}/settled")
+    for kind, rows in (("normalised", normalised), ("rejects", rejects)):
+        rows.withColumn("load_month", _month(F.col("received_at"))).write.partitionBy("load_month").parquet(f"{inbox}/{kind}")
+    remove_folder(spark, f"{inbox}/settled")
 
     def of_month(kind: str, month: str) -> DataFrame:
         return spark.read.parquet(f"{inbox}/{kind}").where(F.col("load_month") == F.lit(month)).drop("load_month")
 
-    for month in sorted(r.load_month for r in months.select("load_month").distinct().collect()):
-        yield month, load_serving(ctx, job, of_month("normalised", month), of_month("rejects", month), target=folder)
+    for month in sorted(r.load_month for r in months.distinct().collect()):
+        yield month, load_serving(ctx, job, of_month("normalised", month), of_month("rejects", month).drop("received_at"), target=folder)
 
 
 def incremental_serving_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
