@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from kwhflow.functions.messages import decode_frame, encode_payload, message_key
 from kwhflow.operators import envelopes as env
 from kwhflow.operators import normalise as norm
-from kwhflow.operators.rejects import dropped_by_normaliser, reading_reasons
+from kwhflow.operators.rejects import dropped_by_normaliser
 from kwhflow.plans.context import Intake
 from kwhflow.plans.form_jobs import decoded_labels
-from kwhflow.plans.serving_jobs import load_serving
-from kwhflow.session import run_folder
+from kwhflow.plans.serving_jobs import load_serving, settle
+from kwhflow.session import remove_folder, run_folder
 from kwhflow.sinks.topic_folder import publish_folder
 from kwhflow.sources import topic as tp
 from kwhflow.sources import workbooks as wb
@@ -170,25 +170,18 @@ def all_channels_to_serving(spark: SparkSession, base: str, target: str | None =
     ctx = Intake(spark, base)
     form = form_channel(ctx)
     books, _ = workbook_channel(ctx)
-    normalised = ctx.normalised().unionByName(form.normalised).unionByName(books.normalised)
+    settled = f"{run_folder(spark, 'all_channels_to_serving')}/settled"
+    normalised, unstored = zip(*(settle(ctx, channel, readings, settled) for channel, readings in (
+        ("json", ctx.json_readings), ("form", form.readings), ("workbook", books.readings))))
     rejects = reduce(DataFrame.unionByName, [
-        unstored(ctx, "json", ctx.json_readings),
-        unstored(ctx, "form", form.readings),
-        unstored(ctx, "workbook", books.readings),
+        *(rows.drop("received_at") for rows in unstored),
         whole_submissions("form", form.summary.where(F.col("readings") == 0), F.lit("no_readings")),
         whole_submissions("workbook", books.summary.where(F.col("outcome") != F.lit("ok")), F.col("outcome"))])
-    load = load_serving(ctx, "all_channels_to_serving", normalised, rejects, target=target)
+    load = load_serving(ctx, "all_channels_to_serving", reduce(DataFrame.unionByName, normalised), rejects, target=target)
+    remove_folder(spark, settled)
     return load.final("from_requests", "requests")
 
 
-def unstored(ctx: Intake, channel: str, readings: DataFrame) -> DataFrame:
-    """Readings of one channel that no table takes, with the first reason."""
-    measured = readings.withColumn("measure", norm.measure_of(F.col("flag")))
-    sums = norm.power_sum(measured.where(F.col("measure") == F.lit("power")))
-    return (reading_reasons(measured, norm.station_lookup(sums, ctx.id_map)).where(F.col("reason").isNotNull())
-            .select(F.lit(channel).alias("channel"), "request_id", "seq", "reason"))
-
-
 def whole_submissions(channel: str, submissions: DataFrame, reason: Column) -> DataFrame:
     """Rejects of submissions that gave no reading at all."""
     return submissions.select(F.lit(channel).alias("channel"), "request_id",

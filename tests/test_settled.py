@@ -7,12 +7,14 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from kwhflow.plans import audit_jobs, serving_jobs
+from kwhflow.plans import audit_jobs, intake_jobs, serving_jobs
 
 
 @pytest.mark.parametrize("job, channels", [
     (audit_jobs.implausible_reading_report, 1),
     (serving_jobs.incremental_serving_load, 1),
+    (serving_jobs.load_rollback, 1),
+    (intake_jobs.all_channels_to_serving, 3),
 ])
 def test_the_sums_of_a_channel_are_stored_once_and_removed_after_the_load(spark, sf0001, monkeypatch, job, channels):
     parquet, paths = DataFrameWriter.parquet, []
