@@ -32,31 +32,53 @@ REASONS = ("unknown_measure", "null_id", "null_time", "bad_value", "unrouted_per
            "bad_time", "unmapped", "no_unit", "too_large")
 
 
-def reading_reasons(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
-    """Every reading with its reject ``reason`` (null when it passes).
-
-    ``readings`` is the canonical readings frame with a ``measure`` column;
-    ``power_groups`` is the station-mapped power sum (``request_id,
-    account_id, sample_time, tag, station_id``).
-    """
+def _own_reason() -> Column:
+    """The reason that a reading shows by itself; a power reading's late reasons come from its group."""
     value = F.col("value")
     early = (F.when(F.col("measure").isNull(), F.lit("unknown_measure"))
              .when(F.col("meter_id").isNull(), F.lit("null_id"))
              .when(F.col("sample_time").isNull(), F.lit("null_time"))
              .when(value.isNotNull() & ~is_finite(value), F.lit("bad_value"))
              .when(~is_routed(F.col("period")), F.lit("unrouted_period")))
-    power = F.col("measure") == F.lit("power")
-    failed = power_groups.select(
+    return F.coalesce(early, F.when(F.col("measure") != F.lit("power"), _late(F.col("tag"), F.coalesce(value, F.lit(0.0)), F.lit(False))))
+
+
+def _staged(readings: DataFrame) -> DataFrame:
+    return readings.select("request_id", "received_at", "seq", "measure", "meter_id", "sample_time",
+                           _own_reason().alias("own_reason"))
+
+
+def _failed(power_groups: DataFrame) -> DataFrame:
+    """The power groups that are not stored, with the reason."""
+    return power_groups.select(
         "request_id", F.col("account_id").alias("meter_id"), "sample_time",
         _late(F.col("tag"), F.col("value"), F.col("station_id").isNull()).alias("group_reason"),
     ).where(F.col("group_reason").isNotNull())
-    alone = _late(F.col("tag"), F.coalesce(value, F.lit(0.0)), F.lit(False))
+
+
+def reading_reasons(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
+    """Every reading with its reject ``reason`` (null when it passes).
+
+    ``readings`` is the canonical readings frame with a ``measure`` column;
+    ``power_groups`` is the station-mapped power sum (``request_id,
+    account_id, sample_time, tag, station_id``).
+    """
     # Groups that pass give no reason, so only those that fail are joined.
-    staged = readings.select("request_id", "received_at", "seq", "measure", "meter_id", "sample_time",
-                             F.coalesce(early, F.when(~power, alone)).alias("own_reason"))
-    return staged.join(failed, ["request_id", "meter_id", "sample_time"], "left").select(
+    return _staged(readings).join(_failed(power_groups), ["request_id", "meter_id", "sample_time"], "left").select(
         "request_id", "received_at", "seq", "measure",
-        F.coalesce(F.col("own_reason"), F.when(power, F.col("group_reason"))).alias("reason"))
+        F.coalesce(F.col("own_reason"), F.when(F.col("measure") == F.lit("power"), F.col("group_reason"))).alias("reason"))
+
+
+def rejected_readings(readings: DataFrame, power_groups: DataFrame) -> DataFrame:
+    """The readings that :func:`reading_reasons` gives a reason, without those that pass.
+
+    Only power readings without a reason of their own need their group, so no others are shuffled.
+    """
+    staged, columns = _staged(readings), ["request_id", "received_at", "seq", "measure"]
+    grouped = staged.where(F.col("own_reason").isNull() & (F.col("measure") == F.lit("power")))
+    return staged.where(F.col("own_reason").isNotNull()).select(*columns, F.col("own_reason").alias("reason")).unionByName(
+        grouped.join(_failed(power_groups), ["request_id", "meter_id", "sample_time"])
+        .select(*columns, F.col("group_reason").alias("reason")))
 
 
 def _late(tag: Column, written: Column, unmapped: Column) -> Column:

@@ -20,7 +20,7 @@ from kwhflow.functions.labels import POWER_FLAG
 from kwhflow.functions.times import parse_sample_time
 from kwhflow.operators import normalise as norm
 from kwhflow.operators import serving as srv
-from kwhflow.operators.rejects import reading_reasons
+from kwhflow.operators.rejects import rejected_readings
 from kwhflow.plans.context import Intake
 from kwhflow.session import remove_folder, run_folder
 from kwhflow.sinks.serving_table import ServingTable
@@ -70,25 +70,37 @@ def load_serving(ctx: Intake, job: str, normalised: DataFrame, rejects: DataFram
     return ServingLoad(table, report, folder, before)
 
 
-def settle(ctx: Intake, channel: str, readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The normalised rows of one channel's readings, and its readings that no table takes with the first reason.
+def store_sums(ctx: Intake, readings: DataFrame, folder: str, **parts: Column) -> tuple[DataFrame, DataFrame]:
+    """One channel's readings without their copies, and its mapped power sums, both as stored below ``folder``.
 
-    Both need the readings without their copies and the mapped power sums. These are stored below ``folder``,
-    so that they are worked out once; the caller removes the folder when it is done with both results.
+    Both are partitioned by ``parts``. The id map is stored too: Spark then knows its size before it joins.
     """
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{channel}/{name}")
-        return ctx.spark.read.schema(rows.schema).parquet(f"{folder}/{channel}/{name}")
+    def stored(rows: DataFrame, name: str, **parts: Column) -> DataFrame:
+        rows = rows.select("*", *(column.alias(part) for part, column in parts.items()))
+        rows.write.partitionBy(*parts).parquet(f"{folder}/{name}")
+        return ctx.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    measured = stored(readings.withColumn("measure", norm.measure_of(F.col("flag"))), "readings")
+    measured = stored(readings.withColumn("measure", norm.measure_of(F.col("flag"))), "readings", **parts)
     power = norm.power_sum(measured.where(F.col("measure") == F.lit("power")))
-    sums = stored(norm.station_lookup(power, ctx.id_map), "power_sums")
+    return measured, stored(norm.station_lookup(power, stored(ctx.id_map, "id_map")), "power_sums", **parts)
+
+
+def from_sums(ctx: Intake, channel: str, measured: DataFrame, sums: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The normalised rows of stored readings and power sums, and the readings that no table takes with the first reason."""
     summed = norm.with_handler(POWER_FLAG, norm.MeasureHandler("power", lambda readings, id_map: norm.mapped_rows(sums)))
-    rejects = reading_reasons(measured, sums).where(F.col("reason").isNotNull()).select(
-        F.lit(channel).alias("channel"), "request_id", "received_at", "seq", "reason")
+    rejects = rejected_readings(measured, sums).select(F.lit(channel).alias("channel"), "request_id", "received_at", "seq", "reason")
     return norm.normalise(measured, ctx.id_map, summed), rejects
 
 
+def settle(ctx: Intake, channel: str, readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The normalised rows of one channel's readings, and its readings that no table takes with the first reason.
+
+    Both need the readings without their copies and the mapped power sums. These are stored below ``folder``,
+    so that they are worked out once; the caller removes the folder when it is done with both results.
+    """
+    return from_sums(ctx, channel, *store_sums(ctx, readings, f"{folder}/{channel}"))
+
+
 def json_load(spark: SparkSession, base: str, job: str, target: str | None = None) -> ServingLoad:
     """Load all JSON requests."""
     ctx, settled = Intake(spark, base), f"{run_folder(spark, job)}/settled"
@@ -98,10 +110,6 @@ def json_load(spark: SparkSession, base: str, job: str, target: str | None = Non
     return load
 
 
-def _month(time: Column) -> Column:
-    return F.date_format(time, "yyyy-MM")
-
-
 def serving_from_requests(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """All JSON requests merged into the day and month tables of ``target``, by default new ones."""
     return json_load(spark, base, "serving_from_requests", target).final("from_requests", "requests")
@@ -110,23 +118,20 @@ def serving_from_requests(spark: SparkSession, base: str, target: str | None = N
 def _monthly_loads(spark: SparkSession, base: str, job: str, target: str | None) -> Iterator[tuple[str, ServingLoad]]:
     """Load the JSON requests of each month in turn; gives the month and its load.
 
-    All readings are normalised once and stored by the month of their request; each load then reads its
-    month only.
+    Readings and power sums are stored once, by the month of their request; each load then reads its month
+    only. They are removed after the last load.
     """
     ctx, inbox = Intake(spark, base), run_folder(spark, job)
     folder = target or f"{inbox}/table"
-    months = ctx.requests.where(F.col("channel") == F.lit("json")).select(_month(F.col("received_at")).alias("load_month"))
-    normalised, rejects = settle(ctx, "json", ctx.json_readings, f"{inbox}/settled")
-    for kind, rows in (("normalised", normalised), ("rejects", rejects)):
-        rows.withColumn("load_month", _month(F.col("received_at"))).write.partitionBy("load_month").parquet(f"{inbox}/{kind}")
+    month_of = F.trunc(F.col("received_at"), "month")
+    months = ctx.requests.where(F.col("channel") == F.lit("json")).select(month_of.alias("load_month")).distinct()
+    stored = store_sums(ctx, ctx.json_readings, f"{inbox}/settled", load_month=month_of)
+    for month in sorted(r.load_month for r in months.collect()):
+        normalised, rejects = from_sums(ctx, "json", *(
+            rows.where(F.col("load_month") == F.lit(month)).drop("load_month") for rows in stored))
+        yield f"{month:%Y-%m}", load_serving(ctx, job, normalised, rejects.drop("received_at"), target=folder)
     remove_folder(spark, f"{inbox}/settled")
 
-    def of_month(kind: str, month: str) -> DataFrame:
-        return spark.read.parquet(f"{inbox}/{kind}").where(F.col("load_month") == F.lit(month)).drop("load_month")
-
-    for month in sorted(r.load_month for r in months.distinct().collect()):
-        yield month, load_serving(ctx, job, of_month("normalised", month), of_month("rejects", month).drop("received_at"), target=folder)
-
 
 def incremental_serving_load(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Load the JSON requests month by month into one lasting table; one row per load.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kwhflow.operators.normalise import power_sum
 from kwhflow.operators.offsets import start_offsets
-from kwhflow.operators.rejects import reading_reasons
+from kwhflow.operators.rejects import reading_reasons, rejected_readings
 from kwhflow.plans import json_jobs, serving_jobs
 from kwhflow.sinks.serving_table import ServingTable
 
@@ -27,6 +27,27 @@ def test_values_beyond_the_stored_type_are_summed_and_rejected(spark):
     assert {r.reason for r in reasons} == {"too_large"}
 
 
+def test_rejected_readings_are_those_with_a_reason(spark):
+    time, tag = "2024-01-01 00:00:00", "GEN.kWh"
+    rows = [("power", "day", "A1", tag, time, 1.0), ("power", "day", "A1", "x", time, 2.0),  # one group, stored
+            ("power", "day", "A2", "x", time, 1.0), ("power", "day", "A2", tag, time, 2.0),  # one group without a unit
+            ("power", "day", None, tag, time, 1.0), ("power", "hour", "A2", tag, time, 1.0),
+            ("power", "day", "A1", tag, "soon", 1.0), ("power", "day", "A3", tag, time, 1.0),
+            ("steam", "day", "V1", tag, time, 1.0), ("steam", "day", "V1", "x", time, None), (None, "day", "V1", tag, time, 1.0)]
+    readings = spark.createDataFrame(
+        [(2 if row[1] == "hour" else 1, None, seq, *row) for seq, row in enumerate(rows)],
+        "request_id long, received_at timestamp, seq int, measure string, period string, meter_id string, tag string, "
+        "sample_time string, value double")
+    sums = power_sum(readings.where("measure = 'power'")).withColumn(
+        "station_id", F.when(F.col("account_id") != "A3", F.lit("S1")))
+    found = rejected_readings(readings, sums)
+    assert {r.seq: r.reason for r in found.collect()} == {
+        2: "no_unit", 3: "no_unit", 4: "null_id", 5: "unrouted_period", 6: "bad_time", 7: "unmapped", 9: "no_unit",
+        10: "unknown_measure"}
+    assert sorted(map(str, found.collect())) == sorted(
+        map(str, reading_reasons(readings, sums).where("reason is not null").select(found.columns).collect()))
+
+
 def test_upsert_of_nothing_gives_an_empty_report(spark, tmp_path):
     table = ServingTable(spark, str(tmp_path / "serving"), str(tmp_path / "landing"))
     assert not table.exists()
